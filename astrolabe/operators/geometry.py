@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from astrolabe.functions.vectors import dot, elements, total
+from astrolabe.session import ship_package
 
 DIM = 6
 
@@ -157,6 +158,7 @@ def group_pca(covariance: DataFrame, dim: int = DIM, by: str = "cluster") -> Dat
     largest-magnitude element is positive. A one-point cluster gives null rows.
     Each group is one d x d matrix, whatever the cluster's size.
     """
+    ship_package(covariance.sparkSession)
     key_type = covariance.schema[by].dataType.simpleString()
     schema = f"{by} {key_type}, pc int, n long, eigenvalue double, loading array<double>"
     return covariance.groupBy(by).applyInPandas(_eigen_frame(by, dim), schema=schema)

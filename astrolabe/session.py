@@ -57,3 +57,27 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the scratch root, for one intermediate table."""
     root = scratch_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in executor Python workers.
+
+    Operators that run pandas code on executors call this once per application; it
+    zips the package into the scratch folder and adds it like ``--py-files``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="pkg-", dir=os.environ.get("TMPDIR", "/tmp"))
+    archive = shutil.make_archive(
+        os.path.join(staging, "astrolabe"), "zip", os.path.dirname(package_dir), "astrolabe"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
