@@ -53,7 +53,8 @@ def tolerance_join(
 
     ``left_on`` / ``right_on`` map each tolerance axis to a column of that side; the
     two sides must not share column names. Inputs must be finite on those columns.
-    The left side is the one replicated to adjacent cells.
+    The left side is the one replicated to adjacent cells; output columns are the
+    left side's, then the right side's.
     """
     grid_axes = list(tolerances)[:MAX_GRID_AXES]
     widths = {a: float(tolerances[a]) * (1.0 + CELL_SLACK) for a in grid_axes}
@@ -76,9 +77,10 @@ def tolerance_join(
         {a: F.col(right_on[a]) for a in tolerances},
         tolerances,
     )
-    return left_cells.join(right_cells, on=cell_names, how="inner").filter(residual).drop(
-        *cell_names
-    )
+    # The plain side goes first: when the planner broadcasts or hashes one side, it
+    # then builds on the un-replicated copy and streams the 27-fold one.
+    joined = right_cells.join(left_cells, on=cell_names, how="inner").filter(residual)
+    return joined.select(*left.columns, *right.columns)
 
 
 def source_keys(
@@ -96,6 +98,28 @@ def source_keys(
     )
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Writes an intermediate table to the shared checkpoint folder and reads it back.
+
+    Used where one table feeds both sides of a self-join or several aggregates: the
+    expensive upstream (version resolution of every blip) then runs once, and the
+    lineage of later jobs starts at the written table.
+    """
+    from astrolabe.session import scratch_root
+
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def keys_from_times(times: DataFrame, axes: Sequence[str] = KEY_AXES, time_col: str = "t") -> DataFrame:
+    """The per-key table derived from the per-(key, time) table, without rereading signals."""
+    return times.groupBy(*axes).agg(
+        F.sum("copies").alias("n_signals"),
+        F.min(time_col).alias("first_t"),
+        F.max(time_col).alias("last_t"),
+    )
+
+
 def key_times(signals: DataFrame, axes: Sequence[str] = KEY_AXES, time_col: str = "t") -> DataFrame:
     """Signals per (key, time); null time is one value."""
     return (
@@ -137,23 +161,28 @@ def tolerance_pairs(
     signals: DataFrame, tolerances: Mapping[str, float] = DEFAULT_TOLERANCES
 ) -> DataFrame:
     """Matching source-key pairs with the signal multiplicity of each side."""
-    pairs = key_pairs(source_keys(signals), tolerances)
+    pairs = key_pairs(materialise(source_keys(signals)), tolerances)
     return pairs.select(
         *[f"{a}_l" for a in KEY_AXES], *[f"{a}_r" for a in KEY_AXES], "n_left", "n_right"
     )
 
 
 def source_statistics(
-    signals: DataFrame, tolerances: Mapping[str, float] = DEFAULT_TOLERANCES
+    signals: DataFrame | None,
+    tolerances: Mapping[str, float] = DEFAULT_TOLERANCES,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Per source key: signals holding it, pairs it heads and the times they cover.
 
     ``blip_count`` counts ordered matching signal pairs whose first signal has the
     key (m signals sharing a key, each with n matches, give m * n); ``match_count``
     counts the signals that match the key once each. ``first_t`` / ``last_t`` range
-    over the matching signals' times, nulls ignored.
+    over the matching signals' times, nulls ignored. ``keys`` may pass an already
+    materialised per-key table instead of ``signals``.
     """
-    pairs = key_pairs(source_keys(signals), tolerances)
+    if keys is None:
+        keys = materialise(source_keys(signals))
+    pairs = key_pairs(keys, tolerances)
     stats = pairs.groupBy(*[F.col(f"{a}_l").alias(a) for a in KEY_AXES]).agg(
         F.max("n_left").alias("n_signals"),
         F.sum("n_right").alias("match_count"),
@@ -182,39 +211,41 @@ def rank_sources(stats: DataFrame, by: str = "blip_count", k: int = 1) -> DataFr
 
 
 def neighbor_times(
-    signals: DataFrame, tolerances: Mapping[str, float] = DEFAULT_TOLERANCES
+    signals: DataFrame | None,
+    tolerances: Mapping[str, float] = DEFAULT_TOLERANCES,
+    times: DataFrame | None = None,
 ) -> DataFrame:
-    """Per key and time: how many matching pairs headed by the key carry that time."""
-    pairs = key_pairs(source_keys(signals), tolerances).select(
+    """Per key and time: how many matching pairs headed by the key carry that time.
+
+    The per-(key, time) table is written once; the per-key table is derived from it,
+    so the signals are resolved a single time for both.
+    """
+    if times is None:
+        times = materialise(key_times(signals))
+    keys = materialise(keys_from_times(times))
+    pairs = key_pairs(keys, tolerances).select(
         *[f"{a}_l" for a in KEY_AXES], *[f"{a}_r" for a in KEY_AXES], "n_left"
     )
-    times = key_times(signals).select(
-        *[F.col(a).alias(f"{a}_r") for a in KEY_AXES], "t", "copies"
-    )
-    joined = pairs.join(times, on=[f"{a}_r" for a in KEY_AXES], how="inner")
+    right = times.select(*[F.col(a).alias(f"{a}_r") for a in KEY_AXES], "t", "copies")
+    joined = pairs.join(right, on=[f"{a}_r" for a in KEY_AXES], how="inner")
     return joined.groupBy(*[F.col(f"{a}_l").alias(a) for a in KEY_AXES], "t").agg(
         F.sum(F.col("n_left") * F.col("copies")).alias("pairs")
     )
 
 
 def source_blip_times(
-    signals: DataFrame,
+    times: DataFrame,
     source: DataFrame,
     tolerances: Mapping[str, float] = DEFAULT_TOLERANCES,
 ) -> DataFrame:
     """Times of the pairs headed by the given key(s), with repeat counts.
 
-    ``source`` holds one or a few keys (a top-k result), so it is broadcast.
+    ``times`` is the per-(key, time) table; ``source`` is a top-k result carrying the
+    keys and their ``n_signals``. It holds k rows, so it is broadcast and the
+    (key, time) table streams past it.
     """
-    keys = source_keys(signals)
-    chosen = keys.join(F.broadcast(source.select(*KEY_AXES)), on=list(KEY_AXES), how="left_semi")
-    left = chosen.select(
-        *[F.col(a).alias(f"{a}_l") for a in KEY_AXES], F.col("n_signals").alias("n_left")
-    )
-    right = key_times(signals).select(
-        *[F.col(a).alias(f"{a}_r") for a in KEY_AXES], "t", "copies"
-    )
-    # The chosen keys are few: broadcast them and stream the (key, time) table.
+    left = source.select(*[F.col(a).alias(f"{a}_l") for a in KEY_AXES], F.col("n_signals").alias("n_left"))
+    right = times.select(*[F.col(a).alias(f"{a}_r") for a in KEY_AXES], "t", "copies")
     joined = F.broadcast(left).join(
         right,
         on=within_tolerance(

@@ -82,9 +82,10 @@ def strongest_source_distinct_keys(spark: SparkSession, tables_dir: str) -> Data
 
 def source_blip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All times behind the strongest key with their repeat counts."""
-    signals = current_signals(spark, tables_dir)
-    top = proximity.rank_sources(proximity.source_statistics(signals), "blip_count", 1)
-    return proximity.source_blip_times(signals, top).select("t", "copies")
+    times = proximity.materialise(proximity.key_times(current_signals(spark, tables_dir)))
+    keys = proximity.materialise(proximity.keys_from_times(times))
+    top = proximity.rank_sources(proximity.source_statistics(None, keys=keys), "blip_count", 1)
+    return proximity.source_blip_times(times, top).select("t", "copies")
 
 
 def approx_source_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,19 +131,32 @@ def blip_ingest(
     spark: SparkSession,
     tables_dir: str,
     target: str | None = None,
-    quarantine: str | None = None,
 ) -> DataFrame:
     """Valid lines to a signals table, invalid ones to a quarantine table.
 
     Each (file_name, line_no) loads once across re-deliveries. Both tables are
     rewritten whole from the input, so a re-run or a resumed run leaves them unchanged.
     """
-    lines = read_table(spark, tables_dir, "blip_lines")
-    target = target or new_scratch_path(spark, "signals")
-    quarantine = quarantine or new_scratch_path(spark, "signals_quarantine")
-    write_table(detector.valid_signals(lines), target)
-    write_table(detector.invalid_lines(lines), quarantine)
-    return spark.read.parquet(target)
+    out = target or new_scratch_path(spark, "ingest")
+    valid, _ = ingest_lines(read_table(spark, tables_dir, "blip_lines"), out)
+    return valid
+
+
+def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parses, validates and de-duplicates the lines in one pass.
+
+    Writes one table under ``out_dir`` partitioned by status: ``status=valid`` holds
+    the signals and ``status=invalid`` the quarantine. Returns both, read back.
+    """
+    out_dir = out_dir.rstrip("/")
+    table = detector.classified_once(lines)
+    write_table(table, out_dir, partition_by=["status"])
+    written = lines.sparkSession.read.schema(table.schema).parquet(out_dir)
+    valid = written.filter(F.col("status") == "valid").select(*detector.LINE_KEY, *detector.SIGNAL_AXES)
+    invalid = written.filter(F.col("status") == "invalid").select(
+        *detector.LINE_KEY, "line", "n_tokens", "reason"
+    )
+    return valid, invalid
 
 
 def invalid_blip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,14 +170,11 @@ def pulsar_search(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     times with repeat counts under ``out_dir``; returns the report row.
     """
     out_dir = (out_dir or new_scratch_path(spark, "pulsar_search")).rstrip("/")
-    lines = read_table(spark, tables_dir, "blip_lines")
-    signals_path = f"{out_dir}/signals"
-    write_table(detector.valid_signals(lines), signals_path)
-    write_table(detector.invalid_lines(lines), f"{out_dir}/quarantine")
-    signals = spark.read.parquet(signals_path)
-    stats = proximity.source_statistics(signals)
-    report = proximity.rank_sources(stats, "blip_count", 1).select(*SOURCE_COLUMNS)
-    write_table(report, f"{out_dir}/report")
+    signals, _ = ingest_lines(read_table(spark, tables_dir, "blip_lines"), f"{out_dir}/lines")
+    times = proximity.materialise(proximity.key_times(signals))
+    keys = proximity.materialise(proximity.keys_from_times(times))
+    top = proximity.rank_sources(proximity.source_statistics(None, keys=keys), "blip_count", 1)
+    write_table(top.select(*SOURCE_COLUMNS, "n_signals"), f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
-    write_table(proximity.source_blip_times(signals, report), f"{out_dir}/source_times")
-    return report
+    write_table(proximity.source_blip_times(times, report), f"{out_dir}/source_times")
+    return report.select(*SOURCE_COLUMNS)

@@ -48,7 +48,8 @@ def test_strongest_golden(spark):
     stats = proximity.source_statistics(signals)
     top = proximity.rank_sources(stats, "blip_count", 1).collect()[0]
     assert (top["ra"], top["dec"], top["freq"], top["blip_count"], top["time_span"]) == (50.0, 60.0, 200.0, 4, 2.0)
-    times = proximity.source_blip_times(signals, proximity.rank_sources(stats, "blip_count", 1)).collect()
+    top1 = proximity.rank_sources(stats, "blip_count", 1)
+    times = proximity.source_blip_times(proximity.key_times(signals), top1).collect()
     assert sorted((r["t"], r["copies"]) for r in times) == [(7.0, 2), (9.0, 2)]
     distinct = proximity.rank_sources(stats, "match_count", 1).collect()[0]
     assert (distinct["ra"], distinct["freq"], distinct["match_count"], distinct["time_span"]) == (10.15, 100.0, 3, 4.0)
