@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from astrolabe.session import scratch_root, ship_package
+from astrolabe.session import ship_package
 
 GRID_KEY = ("grid_id", "i", "j")
 NEIGHBOUR_OFFSETS = ((1, 0), (-1, 0), (0, 1), (0, -1))
@@ -75,27 +75,32 @@ def _cell_id(i, j):
     return i.cast("long") * F.lit(1 << 32) + j.cast("long")
 
 
-def gap_components(gaps: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def gap_components(gaps: DataFrame, rounds_per_check: int = 4, max_checks: int = 10_000) -> DataFrame:
     """Labels each gap with the smallest cell id of its connected group of gaps.
 
-    Label propagation: every round each gap takes the least label among itself and its
-    gap neighbours; rounds stop when no label changes. Each round is checkpointed to
-    the shared checkpoint folder, which cuts lineage and survives lost executors.
+    Each round lets every gap take the least label among itself and its gap
+    neighbours. Labels only decrease, so after a few rounds a check counts the gaps
+    whose label still moved; at every check the labels are written to the shared
+    scratch folder, which cuts lineage and survives lost executors.
     """
-    scratch_root(gaps.sparkSession)
-    labels = gaps.select(*GRID_KEY, _cell_id(F.col("i"), F.col("j")).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        sent = _to_neighbours(labels, "label").withColumn("own", F.lit(False))
-        mine = labels.withColumn("own", F.lit(True))
-        best = sent.unionByName(mine).groupBy(*GRID_KEY).agg(
-            F.min("label").alias("label"),
-            F.min(F.when(F.col("own"), F.col("label"))).alias("previous"),
-        )
-        nxt = best.filter(F.col("previous").isNotNull()).checkpoint(eager=True)
-        changed = nxt.filter(F.col("label") < F.col("previous")).limit(1).count()
+    from astrolabe.operators.proximity import materialise
+
+    labels = materialise(gaps.select(*GRID_KEY, _cell_id(F.col("i"), F.col("j")).alias("label")))
+    for _ in range(max_checks):
+        step = labels.withColumn("start", F.col("label"))
+        for _ in range(rounds_per_check):
+            # Labels sent to positions that are not gaps carry no start and are dropped.
+            sent = _to_neighbours(step, "label").withColumn("start", F.lit(None).cast("long"))
+            step = (
+                sent.unionByName(step)
+                .groupBy(*GRID_KEY)
+                .agg(F.min("label").alias("label"), F.min("start").alias("start"))
+                .filter(F.col("start").isNotNull())
+            )
+        nxt = materialise(step)
+        moved = nxt.filter(F.col("label") < F.col("start")).limit(1).count()
         labels = nxt.select(*GRID_KEY, "label")
-        if changed == 0:
+        if moved == 0:
             break
     return labels.withColumnRenamed("label", "component")
 

@@ -99,16 +99,17 @@ def source_keys(
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Writes an intermediate table to the shared checkpoint folder and reads it back.
+    """Writes an intermediate table to the shared scratch folder and reads it back.
 
     Used where one table feeds both sides of a self-join or several aggregates: the
-    expensive upstream (version resolution of every blip) then runs once, and the
-    lineage of later jobs starts at the written table.
+    expensive upstream (version resolution of every blip) then runs once, in one job,
+    and the lineage of later jobs starts at the written Parquet table.
     """
-    from astrolabe.session import scratch_root
+    from astrolabe.session import new_scratch_path
 
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_scratch_path(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def keys_from_times(times: DataFrame, axes: Sequence[str] = KEY_AXES, time_col: str = "t") -> DataFrame:
