@@ -51,10 +51,16 @@ def center_by_group(
 
 
 def with_centroid_distance(
-    points: DataFrame, dim: int = DIM, by: str = "cluster", vec: str = "x"
+    points: DataFrame, dim: int = DIM, by: str = "cluster", vec: str = "x", centroids: DataFrame | None = None
 ) -> DataFrame:
-    """Adds ``d``, the Euclidean distance of each point to its cluster's centroid."""
-    centroids = cluster_moments(points, dim, by, vec).select(by, "centroid")
+    """Adds ``d``, the Euclidean distance of each point to its cluster's centroid.
+
+    ``centroids`` may pass per-cluster rows already computed (any table with ``by`` and
+    ``centroid``); otherwise they are aggregated here.
+    """
+    if centroids is None:
+        centroids = cluster_moments(points, dim, by, vec)
+    centroids = centroids.select(by, "centroid")
     joined = points.join(centroids, on=by, how="inner")
     sq = total([(a - b) * (a - b) for a, b in zip(elements(vec, dim), elements("centroid", dim))])
     return joined.withColumn("d", F.sqrt(sq)).drop("centroid")
@@ -106,24 +112,39 @@ def radial_quantiles(
     return out.select(by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def group_covariance(points: DataFrame, dim: int = DIM, by: str = "cluster", vec: str = "x") -> DataFrame:
-    """Sample covariance of every axis pair per cluster, as (by, a, b, n, covariance).
+def cluster_summary(points: DataFrame, dim: int = DIM, by: str = "cluster", vec: str = "x") -> DataFrame:
+    """Every first- and second-moment statistic of each cluster in one aggregate.
 
-    One aggregate computes the d(d+1)/2 distinct pairs; the mirror half is added
-    by a narrow explode. A one-point cluster has null covariances.
+    Columns: ``n``, ``centroid``, ``variances`` and ``c<a>_<b>``, the sample covariance
+    of axes a <= b. One pass over the points serves centroids, variances and PCA.
     """
     v = F.col(vec)
     pairs = [(a, b) for a in range(dim) for b in range(a, dim)]
-    agg = points.groupBy(by).agg(
+    return points.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"),
+        F.array(*[F.avg(v[i]) for i in range(dim)]).alias("centroid"),
+        F.array(*[F.var_samp(v[i]) for i in range(dim)]).alias("variances"),
         *[F.covar_samp(v[a], v[b]).alias(f"c{a}_{b}") for a, b in pairs],
     )
+
+
+def covariance_from_summary(summary: DataFrame, dim: int = DIM, by: str = "cluster") -> DataFrame:
+    """The full d x d covariance per cluster as (by, a, b, n, covariance) rows."""
     cells = []
     for a in range(dim):
         for b in range(dim):
             lo, hi = min(a, b), max(a, b)
             cells.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"c{lo}_{hi}").alias("covariance")))
-    return agg.select(by, "n", F.inline(F.array(*cells))).select(by, "a", "b", "n", "covariance")
+    return summary.select(by, "n", F.inline(F.array(*cells))).select(by, "a", "b", "n", "covariance")
+
+
+def group_covariance(points: DataFrame, dim: int = DIM, by: str = "cluster", vec: str = "x") -> DataFrame:
+    """Sample covariance of every axis pair per cluster, as (by, a, b, n, covariance).
+
+    One aggregate computes the d(d+1)/2 distinct pairs; the mirror half is added
+    by a narrow explode. A one-point cluster has null covariances.
+    """
+    return covariance_from_summary(cluster_summary(points, dim, by, vec), dim, by)
 
 
 def _eigen_frame(by: str, dim: int):

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -190,9 +189,11 @@ def fill_gaps(
     Returns (cells with value, filled and sweeps; per-grid summary with n_cells,
     n_gaps, sweeps, max_change and converged).
     """
+    from astrolabe.operators.proximity import materialise
+
     ship_package(cells.sparkSession)
-    cells = distinct_cells(cells).persist(StorageLevel.MEMORY_AND_DISK)
-    bundles = gap_bundles(cells).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = materialise(distinct_cells(cells))
+    bundles = materialise(gap_bundles(cells))
     needed = bundles.groupBy("grid_id", "component").applyInPandas(
         _sweeps_needed(tol, max_sweeps), schema="grid_id long, sweeps long"
     )
@@ -205,7 +206,7 @@ def fill_gaps(
             schema="grid_id long, i int, j int, value double, last_change double",
         )
     )
-    swept = swept.persist(StorageLevel.MEMORY_AND_DISK)
+    swept = materialise(swept)
     filled = (
         cells.join(swept.select(*GRID_KEY, F.col("value").alias("fill")), on=list(GRID_KEY), how="left")
         .join(grid_sweeps, on="grid_id", how="left")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from astrolabe.operators import clustering, geometry
+from astrolabe.operators.proximity import materialise
 from astrolabe.session import new_scratch_path
 from astrolabe.sources.points import POINT_DIM, invalid_point_rows as invalid_rows, load_points
 from astrolabe.sources.tables import read_table, write_table
@@ -218,15 +219,20 @@ def ellipsoid_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profiles(pts: DataFrame, dim: int = POINT_DIM, threshold: float = 0.95) -> DataFrame:
-    """One row per cluster with every shape measurement of the survey."""
-    moments = geometry.cluster_moments(pts, dim)
-    dist = geometry.with_centroid_distance(pts, dim)
+    """One row per cluster with every shape measurement of the survey.
+
+    Two passes over the points: one aggregate for counts, means, variances and
+    covariances (written once; it has one row per cluster), and one for the distance
+    statistics. Principal axes come from the written covariances.
+    """
+    summary = materialise(geometry.cluster_summary(pts, dim))
+    dist = geometry.with_centroid_distance(pts, dim, centroids=summary)
     radial = dist.groupBy("cluster").agg(
         F.avg("d").alias("mean_distance"),
         F.stddev_pop("d").alias("std_distance"),
         F.avg(F.when(F.col("d") > 0, F.col("d"))).alias("radius"),
     )
-    pca = geometry.group_pca(geometry.group_covariance(pts, dim), dim)
+    pca = materialise(geometry.group_pca(geometry.covariance_from_summary(summary, dim), dim))
     basis = geometry.basis_wide(pca)
     tot = F.aggregate(F.col("eigenvalues"), F.lit(0.0), lambda acc, v: acc + v)
     shares = basis.select(
@@ -235,6 +241,7 @@ def profiles(pts: DataFrame, dim: int = POINT_DIM, threshold: float = 0.95) -> D
     )
     dimension = geometry.intrinsic_dimension(pca, threshold)
     volume = geometry.ellipsoid_volume(basis).select("cluster", "volume_raw")
+    moments = summary.select("cluster", "n", "centroid", "variances")
     out = moments.join(radial, "cluster").join(shares, "cluster").join(dimension, "cluster").join(volume, "cluster")
     return out.select(
         "cluster", "n", "centroid", "variances", "mean_distance", "std_distance", "radius",
@@ -270,6 +277,7 @@ def shape_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
         pts.unpersist()
     kept = clustering.drop_outliers(points(spark, tables_dir))
     labelled = clustering.assign_nearest(kept, centres).drop("distance")
+    labelled = materialise(labelled)
     prof = profiles(labelled)
     pca = geometry.group_pca(geometry.group_covariance(labelled))
     basis = geometry.basis_wide(pca)
