@@ -16,23 +16,28 @@ def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grid_neighbor_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cell's mean of its four edge neighbours' values, itself excluded."""
     return grid.neighbor_mean(cells(spark, tables_dir))
 
 
 def grid_max_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest cell change per grid for one smoothing sweep, the convergence test."""
     return grid.max_change(cells(spark, tables_dir))
 
 
 def grid_smooth_repeat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three four-neighbour smoothing sweeps over every cell of every grid."""
     return grid.smooth(cells(spark, tables_dir), sweeps=3)
 
 
 def grid_fill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps filled by Jacobi sweeps with observed cells pinned, until changes reach 0.01."""
     filled, _ = grid.fill_gaps(read_table(spark, tables_dir, "plate_cells"))
     return filled
 
 
 def grid_harmonic_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps set to the exact steady state of neighbour averaging."""
     return grid.harmonic_fill(read_table(spark, tables_dir, "plate_cells"))
 
 

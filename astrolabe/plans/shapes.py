@@ -25,6 +25,7 @@ COST_CURVE_KS = range(1, 15)
 
 
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid 6-D points of the point records."""
     return load_points(read_table(spark, tables_dir, "space_points"), POINT_DIM)
 
 
@@ -50,10 +51,12 @@ def points_load(
 
 
 def invalid_point_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point records that cannot be read as 6-D points, with the reason."""
     return invalid_rows(read_table(spark, tables_dir, "space_points"), POINT_DIM)
 
 
 def drop_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points at or below 90 on the first three axes; large values elsewhere stay."""
     return clustering.drop_outliers(points(spark, tables_dir))
 
 
@@ -61,6 +64,7 @@ def drop_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each kept point's nearest diagonal centre and its distance to it."""
     return labelled_points(spark, tables_dir).select("point_id", "cluster", "distance")
 
 
@@ -125,18 +129,22 @@ def kmeans_cost_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points per cluster after outliers are dropped."""
     return geometry.cluster_sizes(labelled_points(spark, tables_dir))
 
 
 def cluster_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean position of each cluster on every axis."""
     return geometry.cluster_moments(labelled_points(spark, tables_dir)).select("cluster", "n", "centroid")
 
 
 def axis_variances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample variance of each cluster along each original axis, a symmetry check."""
     return geometry.cluster_moments(labelled_points(spark, tables_dir)).select("cluster", "variances")
 
 
 def center_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point minus its cluster's centroid, the input of the decompositions."""
     pts = labelled_points(spark, tables_dir)
     return geometry.center_by_group(pts, geometry.cluster_moments(pts)).select("point_id", "cluster", "centered")
 
@@ -146,22 +154,27 @@ def _distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def radial_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and population spread of the distances to the centroid (spheres, star arms)."""
     return geometry.radial_stats(_distances(spark, tables_dir))
 
 
 def radial_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty equal-width bins of the centroid distances per cluster, empty bins kept."""
     return geometry.radial_histogram(_distances(spark, tables_dir), 30)
 
 
 def hypersphere_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of the strictly positive centroid distances: the radius of a hypersphere shell."""
     return geometry.hypersphere_radius(_distances(spark, tables_dir))
 
 
 def approx_radial_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of the centroid distances, rank error at most 1e-4."""
     return geometry.radial_quantiles(_distances(spark, tables_dir), (0.5, 0.9))
 
 
 def group_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """6 x 6 sample covariance of every cluster, as one row per axis pair."""
     return geometry.group_covariance(labelled_points(spark, tables_dir))
 
 
@@ -173,6 +186,7 @@ def _pca(pts: DataFrame) -> DataFrame:
 
 
 def group_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Principal axes of every cluster: eigenvalues descending, unit loadings with a fixed sign."""
     return _pca(labelled_points(spark, tables_dir))
 
 
@@ -181,28 +195,34 @@ def _scored(pts: DataFrame, pca: DataFrame) -> DataFrame:
 
 
 def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point's uncentred scores on its cluster's six principal axes."""
     pts = labelled_points(spark, tables_dir)
     return _scored(pts, _pca(pts)).select("point_id", "cluster", "scores")
 
 
 def group_svd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Singular values and right singular vectors of each cluster's centred points."""
     return geometry.group_svd(group_pca(spark, tables_dir))
 
 
 def explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each component's share of its cluster's variance, and the running total."""
     return geometry.explained_variance(group_pca(spark, tables_dir))
 
 
 def intrinsic_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fewest components carrying 95% of each cluster's variance."""
     return geometry.intrinsic_dimension(group_pca(spark, tables_dir), 0.95)
 
 
 def principal_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Side lengths along the first three principal axes (cube and cuboid measures)."""
     pts = labelled_points(spark, tables_dir)
     return geometry.principal_extents(_scored(pts, _pca(pts)), 3)
 
 
 def line_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length along the first principal axis and that axis's direction (line measure)."""
     pts = labelled_points(spark, tables_dir)
     pca = _pca(pts)
     length = geometry.principal_extents(_scored(pts, pca), 1).select("cluster", F.col("extent").alias("length"))
@@ -211,10 +231,12 @@ def line_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orientation_angles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Angles between every original axis and each of the first three principal axes."""
     return geometry.orientation_angles(group_pca(spark, tables_dir), 3)
 
 
 def ellipsoid_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ellipsoid volume from the three largest variances, raw and as a true filled volume."""
     return geometry.ellipsoid_volume(geometry.basis_wide(group_pca(spark, tables_dir)))
 
 
@@ -250,6 +272,7 @@ def profiles(pts: DataFrame, dim: int = POINT_DIM, threshold: float = 0.95) -> D
 
 
 def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shape measurement of every cluster, one row per cluster."""
     return profiles(labelled_points(spark, tables_dir).drop("distance"))
 
 

@@ -43,19 +43,23 @@ def blip_upsert(spark: SparkSession, tables_dir: str, target: str | None = None)
 
 
 def tolerance_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching source-key pairs (0.2 degree, 0.2 MHz box) with each side's signal count."""
     return proximity.tolerance_pairs(current_signals(spark, tables_dir), DEFAULT_TOLERANCES)
 
 
 def neighbor_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source key and time, the number of matching pairs whose second signal has that time."""
     return proximity.neighbor_times(current_signals(spark, tables_dir), DEFAULT_TOLERANCES)
 
 
 def source_blip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signals holding each key and the matching pairs it heads (m signals x n matches)."""
     stats = proximity.source_statistics(current_signals(spark, tables_dir))
     return stats.select(*KEY_AXES, "n_signals", "blip_count")
 
 
 def source_time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest matching time per key and the span between them (not a period)."""
     stats = proximity.source_statistics(current_signals(spark, tables_dir))
     return stats.select(*KEY_AXES, "first_t", "last_t", "time_span")
 
@@ -89,6 +93,7 @@ def source_blip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_source_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct source keys among current, matchable signals."""
     return proximity.approx_key_count(current_signals(spark, tables_dir))
 
 
@@ -160,6 +165,7 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def invalid_blip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detector lines that fail validation, once per (file_name, line_no), with the reason."""
     return detector.invalid_lines(read_table(spark, tables_dir, "blip_lines"))
 
 
