@@ -6,10 +6,11 @@ positions and one aggregate on the target cell, so it shuffles only the cells.
 
 Gap filling iterates only over the gaps. Gaps split into connected groups (four-way
 adjacency), and a group's values depend on nothing but its own cells and the fixed
-observed cells around it. The groups are found with a label-propagation loop over
-the gap cells, then each group is iterated (or solved) in one vectorised NumPy task
-of ``applyInPandas``. A group is bounded by the size of one hole in one grid, never
-a whole table, and all groups of all grids run in parallel.
+observed cells around it. The groups are found by alternating row-run and
+column-run minimum passes over the gap cells; then whole groups are hashed into
+buckets, and each bucket's groups are iterated (or solved) together in one
+vectorised NumPy task of ``applyInPandas``. A group is bounded by the size of one
+hole in one grid, never a whole table, and all buckets run in parallel.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from astrolabe.session import ship_package
 
@@ -74,28 +76,33 @@ def _cell_id(i, j):
     return i.cast("long") * F.lit(1 << 32) + j.cast("long")
 
 
-def gap_components(gaps: DataFrame, rounds_per_check: int = 4, max_checks: int = 10_000) -> DataFrame:
+def _run_minimum(labels: DataFrame, along: str, across: str) -> DataFrame:
+    """Every contiguous run of gaps along one axis takes the least label in the run.
+
+    Windows are partitioned by one grid row (or column), bounded by the grid's width.
+    """
+    line = Window.partitionBy("grid_id", across).orderBy(along)
+    runs = labels.withColumn("_run", F.col(along) - F.row_number().over(line))
+    same_run = Window.partitionBy("grid_id", across, "_run")
+    return runs.withColumn("label", F.min("label").over(same_run)).drop("_run")
+
+
+def gap_components(gaps: DataFrame, passes_per_check: int = 2, max_checks: int = 100_000) -> DataFrame:
     """Labels each gap with the smallest cell id of its connected group of gaps.
 
-    Each round lets every gap take the least label among itself and its gap
-    neighbours. Labels only decrease, so after a few rounds a check counts the gaps
-    whose label still moved; at every check the labels are written to the shared
-    scratch folder, which cuts lineage and survives lost executors.
+    Passes alternate between rows and columns; in each, a whole contiguous run of
+    gaps takes its least label at once, so a rectangular hole settles after one row
+    and one column pass and other shapes after a few more. Labels only decrease; after
+    each check the labels are written to the shared scratch folder (cutting lineage
+    and surviving lost executors) and the loop ends when none moved.
     """
     from astrolabe.operators.proximity import materialise
 
     labels = materialise(gaps.select(*GRID_KEY, _cell_id(F.col("i"), F.col("j")).alias("label")))
     for _ in range(max_checks):
         step = labels.withColumn("start", F.col("label"))
-        for _ in range(rounds_per_check):
-            # Labels sent to positions that are not gaps carry no start and are dropped.
-            sent = _to_neighbours(step, "label").withColumn("start", F.lit(None).cast("long"))
-            step = (
-                sent.unionByName(step)
-                .groupBy(*GRID_KEY)
-                .agg(F.min("label").alias("label"), F.min("start").alias("start"))
-                .filter(F.col("start").isNotNull())
-            )
+        for _ in range(passes_per_check):
+            step = _run_minimum(_run_minimum(step, "j", "i"), "i", "j")
         nxt = materialise(step)
         moved = nxt.filter(F.col("label") < F.col("start")).limit(1).count()
         labels = nxt.select(*GRID_KEY, "label")
@@ -124,57 +131,88 @@ def gap_bundles(cells: DataFrame) -> DataFrame:
 
 
 def _adjacency(pdf: pd.DataFrame):
-    """Gap-to-gap adjacency of one group as (source, target) index arrays."""
-    index = {(int(a), int(b)): k for k, (a, b) in enumerate(zip(pdf["i"], pdf["j"]))}
+    """Gap-to-gap adjacency of a set of whole groups as (source, target) index arrays."""
+    index = {(int(g), int(a), int(b)): k for k, (g, a, b) in enumerate(zip(pdf["grid_id"], pdf["i"], pdf["j"]))}
     src, dst = [], []
-    for k, (a, b) in enumerate(zip(pdf["i"], pdf["j"])):
+    for k, (g, a, b) in enumerate(zip(pdf["grid_id"], pdf["i"], pdf["j"])):
         for di, dj in NEIGHBOUR_OFFSETS:
-            other = index.get((int(a) + di, int(b) + dj))
+            other = index.get((int(g), int(a) + di, int(b) + dj))
             if other is not None:
                 src.append(other)
                 dst.append(k)
     return np.asarray(src, dtype=np.int64), np.asarray(dst, dtype=np.int64)
 
 
-def _jacobi(pdf: pd.DataFrame, sweeps: int | None, tol: float, cap: int):
-    """Sweeps from zero; runs ``sweeps`` sweeps, or until a change of at most ``tol``."""
+def _jacobi(pdf: pd.DataFrame, targets: np.ndarray | None, tol: float, cap: int):
+    """Jacobi sweeps from zero over every group of gaps in ``pdf`` at once.
+
+    Rows must be sorted by group. With ``targets`` (one sweep count per row, equal
+    within a group) each group stops after its own count; without, each group's
+    count is the first sweep whose largest change is at most ``tol``. Returns the
+    values, each group's sweep count per row and each row's group's last change.
+    """
     m = len(pdf)
+    group = pd.factorize(list(zip(pdf["grid_id"], pdf["component"])))[0]
+    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if m else np.zeros(0, dtype=np.int64)
     src, dst = _adjacency(pdf)
     deg = pdf["deg"].to_numpy(dtype=float)
     obs = pdf["obs_sum"].to_numpy(dtype=float)
     safe = np.where(deg > 0, deg, 1.0)
     v = np.zeros(m)
-    done, change = 0, 0.0
-    limit = cap if sweeps is None else sweeps
-    while done < limit:
+    n_groups = len(starts)
+    done = np.zeros(n_groups, dtype=np.int64)
+    last = np.zeros(n_groups)
+    active = np.ones(n_groups, dtype=bool) if targets is None else targets[starts] > 0
+    sweep = 0
+    while active.any() and sweep < cap:
+        sweep += 1
         acc = obs + np.bincount(dst, weights=v[src], minlength=m)
         new = np.where(deg > 0, acc / safe, 0.0)
-        change = float(np.max(np.abs(new - v))) if m else 0.0
-        v = new
-        done += 1
-        if sweeps is None and change <= tol:
-            break
-    return v, done, change
+        live = active[group]
+        change = np.where(live, np.abs(new - v), 0.0)
+        v = np.where(live, new, v)
+        group_change = np.maximum.reduceat(change, starts)
+        last = np.where(active, group_change, last)
+        done = np.where(active, sweep, done)
+        if targets is None:
+            active = active & (group_change > tol)
+        else:
+            active = active & (targets[starts] > sweep)
+    return v, done[group], last[group]
+
+
+def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pdf.sort_values(["grid_id", "component", "i", "j"], kind="stable").reset_index(drop=True)
 
 
 def _sweeps_needed(tol: float, cap: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = _ordered(pdf)
         _, done, _ = _jacobi(pdf, None, tol, cap)
-        return pd.DataFrame({"grid_id": [pdf["grid_id"].iloc[0]], "sweeps": [done]})
+        out = pd.DataFrame({"grid_id": pdf["grid_id"], "component": pdf["component"], "sweeps": done})
+        return out.drop_duplicates(["grid_id", "component"])[["grid_id", "sweeps"]]
 
     return run
 
 
 def _sweep_to(tol: float, cap: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        v, _, change = _jacobi(pdf, int(pdf["sweeps"].iloc[0]), tol, cap)
-        return pd.DataFrame(
-            {"grid_id": pdf["grid_id"], "i": pdf["i"], "j": pdf["j"], "value": v, "last_change": change}
-        )
+        pdf = _ordered(pdf)
+        v, _, last = _jacobi(pdf, pdf["sweeps"].to_numpy(dtype=np.int64), tol, cap)
+        return pd.DataFrame({"grid_id": pdf["grid_id"], "i": pdf["i"], "j": pdf["j"], "value": v, "last_change": last})
 
     return run
 
 
+def _buckets(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def _group_bucket(n: int):
+    """Whole gap groups hashed into ``n`` buckets; one task sweeps all groups of a bucket."""
+    return F.pmod(F.xxhash64("grid_id", "component"), F.lit(n)).alias("_bucket")
+
+
 def fill_gaps(
     cells: DataFrame, tol: float = FILL_TOLERANCE, max_sweeps: int = MAX_SWEEPS
 ) -> tuple[DataFrame, DataFrame]:
@@ -194,13 +232,15 @@ def fill_gaps(
     ship_package(cells.sparkSession)
     cells = materialise(distinct_cells(cells))
     bundles = materialise(gap_bundles(cells))
-    needed = bundles.groupBy("grid_id", "component").applyInPandas(
+    n = _buckets(bundles)
+    needed = bundles.select("*", _group_bucket(n)).groupBy("_bucket").applyInPandas(
         _sweeps_needed(tol, max_sweeps), schema="grid_id long, sweeps long"
     )
     grid_sweeps = needed.groupBy("grid_id").agg(F.max("sweeps").alias("sweeps"))
     swept = (
         bundles.join(grid_sweeps, on="grid_id", how="inner")
-        .groupBy("grid_id", "component")
+        .select("*", _group_bucket(n))
+        .groupBy("_bucket")
         .applyInPandas(
             _sweep_to(tol, max_sweeps),
             schema="grid_id long, i int, j int, value double, last_change double",
@@ -235,22 +275,29 @@ def fill_gaps(
     return filled, summary
 
 
-def _harmonic(pdf: pd.DataFrame) -> pd.DataFrame:
+def _harmonic_group(pdf: pd.DataFrame) -> np.ndarray:
     m = len(pdf)
     deg = pdf["deg"].to_numpy(dtype=float)
     obs = pdf["obs_sum"].to_numpy(dtype=float)
     if pdf["obs_cnt"].sum() == 0:
-        v = np.zeros(m)
-    else:
-        src, dst = _adjacency(pdf)
-        live = deg > 0
-        if m <= DENSE_SOLVE_LIMIT:
-            a = np.diag(np.where(live, deg, 1.0))
-            np.subtract.at(a, (dst, src), 1.0)
-            v = np.linalg.solve(a, np.where(live, obs, 0.0))
-        else:
-            v = _conjugate_gradient(deg, obs, src, dst)
-    return pd.DataFrame({"grid_id": pdf["grid_id"], "i": pdf["i"], "j": pdf["j"], "value": v})
+        return np.zeros(m)
+    src, dst = _adjacency(pdf)
+    live = deg > 0
+    if m <= DENSE_SOLVE_LIMIT:
+        a = np.diag(np.where(live, deg, 1.0))
+        np.subtract.at(a, (dst, src), 1.0)
+        return np.linalg.solve(a, np.where(live, obs, 0.0))
+    return _conjugate_gradient(deg, obs, src, dst)
+
+
+def _harmonic(pdf: pd.DataFrame) -> pd.DataFrame:
+    parts = []
+    for _, one in pdf.groupby(["grid_id", "component"], sort=False):
+        one = one.reset_index(drop=True)
+        parts.append(pd.DataFrame({"grid_id": one["grid_id"], "i": one["i"], "j": one["j"], "value": _harmonic_group(one)}))
+    if not parts:
+        return pd.DataFrame({"grid_id": [], "i": [], "j": [], "value": []})
+    return pd.concat(parts, ignore_index=True)
 
 
 def _conjugate_gradient(deg, obs, src, dst, rtol: float = 1e-12, max_iter: int = 100_000):
@@ -289,6 +336,6 @@ def harmonic_fill(cells: DataFrame) -> DataFrame:
     """
     ship_package(cells.sparkSession)
     bundles = gap_bundles(distinct_cells(cells))
-    return bundles.groupBy("grid_id", "component").applyInPandas(
+    return bundles.select("*", _group_bucket(_buckets(bundles))).groupBy("_bucket").applyInPandas(
         _harmonic, schema="grid_id long, i int, j int, value double"
     )

@@ -66,7 +66,9 @@ def numpy_fill(cells, tol=0.01, cap=100_000):
     return cur, cap
 
 
-def test_gap_fill_matches_whole_grid_iteration(spark, tiny):
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_gap_fill_matches_whole_grid_iteration(spark, request, which):
+    tiny = request.getfixturevalue(which)
     table = grids.cells(spark, tiny).collect()
     by_grid = {}
     for r in table:
