@@ -211,24 +211,48 @@ def rank_sources(stats: DataFrame, by: str = "blip_count", k: int = 1) -> DataFr
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+# Rows of one key a single join task should receive; keys above it are split.
+HOT_KEY_ROWS = 1_000_000
+
+
 def neighbor_times(
     signals: DataFrame | None,
     tolerances: Mapping[str, float] = DEFAULT_TOLERANCES,
     times: DataFrame | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Per key and time: how many matching pairs headed by the key carry that time.
 
     The per-(key, time) table is written once; the per-key table is derived from it,
-    so the signals are resolved a single time for both.
+    so the signals are resolved a single time for both. A key holding more than
+    ``hot_key_rows`` signals (say, a third of all rows) is split across tasks: its
+    (key, time) rows are salted by a hash of the time and its few pair rows are
+    replicated once per salt, so no join task receives more than about that many rows.
     """
     if times is None:
         times = materialise(key_times(signals))
     keys = materialise(keys_from_times(times))
+    salts = keys.select(
+        *KEY_AXES,
+        F.greatest(F.lit(1), F.ceil(F.col("n_signals") / F.lit(hot_key_rows))).cast("int").alias("_salts"),
+    )
+    right_keys = [f"{a}_r" for a in KEY_AXES]
     pairs = key_pairs(keys, tolerances).select(
-        *[f"{a}_l" for a in KEY_AXES], *[f"{a}_r" for a in KEY_AXES], "n_left"
+        *[f"{a}_l" for a in KEY_AXES], *right_keys, "n_left"
     )
-    right = times.select(*[F.col(a).alias(f"{a}_r") for a in KEY_AXES], "t", "copies")
-    joined = pairs.join(right, on=[f"{a}_r" for a in KEY_AXES], how="inner")
+    pairs = pairs.join(
+        salts.select(*[F.col(a).alias(f"{a}_r") for a in KEY_AXES], "_salts"), on=right_keys, how="inner"
+    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    right = (
+        times.join(salts, on=list(KEY_AXES), how="inner")
+        .select(
+            *[F.col(a).alias(f"{a}_r") for a in KEY_AXES],
+            "t",
+            "copies",
+            F.pmod(F.xxhash64("t"), F.col("_salts")).cast("int").alias("_salt"),
+        )
+    )
+    joined = pairs.join(right, on=[*right_keys, "_salt"], how="inner")
     return joined.groupBy(*[F.col(f"{a}_l").alias(a) for a in KEY_AXES], "t").agg(
         F.sum(F.col("n_left") * F.col("copies")).alias("pairs")
     )

@@ -156,3 +156,12 @@ def test_approx_key_count_is_close(spark):
 
 def test_defaults():
     assert DEFAULT_TOLERANCES == {"ra": 0.2, "dec": 0.2, "freq": 0.2}
+
+
+def test_hot_keys_are_split_without_changing_results(spark):
+    rows = [(1.0, 1.0, float(t), 1.0) for t in range(300)] + [(1.1, 1.0, 5.0, 1.0), (1.15, 1.0, None, 1.05)]
+    df = frame(spark, rows)
+    whole = sorted((tuple(r) for r in proximity.neighbor_times(df, hot_key_rows=10**9).collect()), key=repr)
+    split = sorted((tuple(r) for r in proximity.neighbor_times(df, hot_key_rows=7).collect()), key=repr)
+    assert split == whole
+    assert sum(r[4] for r in whole if r[:3] == (1.0, 1.0, 1.0)) == 300 * 302
