@@ -213,6 +213,8 @@ def rank_sources(stats: DataFrame, by: str = "blip_count", k: int = 1) -> DataFr
 
 # Rows of one key a single join task should receive; keys above it are split.
 HOT_KEY_ROWS = 1_000_000
+# Most keys a side table may hold to be broadcast to every task.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def neighbor_times(
@@ -232,27 +234,28 @@ def neighbor_times(
     if times is None:
         times = materialise(key_times(signals))
     keys = materialise(keys_from_times(times))
-    salts = keys.select(
-        *KEY_AXES,
-        F.greatest(F.lit(1), F.ceil(F.col("n_signals") / F.lit(hot_key_rows))).cast("int").alias("_salts"),
-    )
+
+    def salt_count(n):
+        return F.greatest(F.lit(1), F.ceil(n / F.lit(hot_key_rows))).cast("int")
+
     right_keys = [f"{a}_r" for a in KEY_AXES]
-    pairs = key_pairs(keys, tolerances).select(
-        *[f"{a}_l" for a in KEY_AXES], *right_keys, "n_left"
+    pairs = key_pairs(keys, tolerances).select(*[f"{a}_l" for a in KEY_AXES], *right_keys, "n_left", "n_right")
+    right = times.select(*[F.col(a).alias(f"{a}_r") for a in KEY_AXES], "t", "copies")
+    hot = keys.filter(F.col("n_signals") > F.lit(hot_key_rows)).select(
+        *[F.col(a).alias(f"{a}_r") for a in KEY_AXES], salt_count(F.col("n_signals")).alias("_salts")
     )
-    pairs = pairs.join(
-        salts.select(*[F.col(a).alias(f"{a}_r") for a in KEY_AXES], "_salts"), on=right_keys, how="inner"
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    right = (
-        times.join(salts, on=list(KEY_AXES), how="inner")
-        .select(
-            *[F.col(a).alias(f"{a}_r") for a in KEY_AXES],
-            "t",
-            "copies",
-            F.pmod(F.xxhash64("t"), F.col("_salts")).cast("int").alias("_salt"),
+    n_hot = hot.count()
+    if n_hot == 0:
+        joined = pairs.join(right, on=right_keys, how="inner")
+    else:
+        # The hot keys are broadcast only when their measured count is small.
+        side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
+        salted_pairs = pairs.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count(F.col("n_right")) - 1)))
+        salted_right = right.join(side, on=right_keys, how="left").select(
+            *right_keys, "t", "copies",
+            F.pmod(F.xxhash64("t"), F.coalesce(F.col("_salts"), F.lit(1))).cast("int").alias("_salt"),
         )
-    )
-    joined = pairs.join(right, on=[*right_keys, "_salt"], how="inner")
+        joined = salted_pairs.join(salted_right, on=[*right_keys, "_salt"], how="inner")
     return joined.groupBy(*[F.col(f"{a}_l").alias(a) for a in KEY_AXES], "t").agg(
         F.sum(F.col("n_left") * F.col("copies")).alias("pairs")
     )
