@@ -22,7 +22,7 @@ OUTLIER_UPPER: dict[int, float] = {0: 90.0, 1: 90.0, 2: 90.0}
 
 
 def diagonal_centres(k: int = 6, step: float = 15.0, dim: int = 6) -> list[list[float]]:
-    """Centres (step*s, ..., step*s) for s = 0..k-1, a fixed labelling of the survey."""
+    """Centres (step*s, ..., step*s) for s = 0..k-1: a fixed labelling of the six objects."""
     return [[step * s] * dim for s in range(k)]
 
 

@@ -241,7 +241,7 @@ def ellipsoid_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profiles(pts: DataFrame, dim: int = POINT_DIM, threshold: float = 0.95) -> DataFrame:
-    """One row per cluster with every shape measurement of the survey.
+    """One row per cluster with every shape measurement of the point-cloud analysis.
 
     Two passes over the points: one aggregate for counts, means, variances and
     covariances (written once; it has one row per cluster), and one for the distance
