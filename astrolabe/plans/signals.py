@@ -113,7 +113,7 @@ def approx_strongest_source(
     total = blips.count()
     p = 1.0 if total <= sample_rows else sample_rows / total
     if p < 1.0:
-        unit = (F.xxhash64("blip_id") & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+        unit = F.xxhash64("blip_id").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
         blips = blips.filter(unit < F.lit(p))
     stats = proximity.source_statistics(latest_versions(blips))
     top = proximity.rank_sources(stats, "blip_count", 1)
