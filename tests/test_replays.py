@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from astrolabe.operators.versions import BLIP_COLUMNS, latest_versions
@@ -61,3 +63,43 @@ def test_sampled_search_estimates_within_bound(spark):
     assert abs(got["blip_count_est"] - exact) <= 0.05 * exact
     whole = signals.approx_strongest_source(spark, folder).collect()[0]
     assert whole["blip_count_est"] == exact
+
+
+def test_holdout_boundary_across_many_ranges(spark, monkeypatch):
+    from astrolabe.sources import training
+
+    monkeypatch.setattr(training, "ROWS_PER_RANGE", 37)
+    ids = [i * 7 + (i % 3) for i in range(1000)]
+    df = spark.createDataFrame([(i,) for i in ids], "row_id long")
+    tags = {r["row_id"]: r["split"] for r in training.holdout_split(df, "row_id", 0.01).collect()}
+    assert sorted(k for k, v in tags.items() if v == "validation") == sorted(ids)[990:]
+
+
+def test_large_groups_use_conjugate_gradients(spark, tiny, monkeypatch):
+    from astrolabe.operators import grid
+    from astrolabe.plans import grids
+
+    bundles = grid.gap_bundles(grids.cells(spark, tiny)).toPandas()
+    checked = 0
+    for _, one in bundles.groupby(["grid_id", "component"]):
+        one = one.sort_values(["i", "j"]).reset_index(drop=True)
+        if one["obs_cnt"].sum() == 0:
+            continue
+        dense = grid._harmonic_group(one)
+        monkeypatch.setattr(grid, "DENSE_SOLVE_LIMIT", 0)
+        iterative = grid._harmonic_group(one)
+        monkeypatch.setattr(grid, "DENSE_SOLVE_LIMIT", 1500)
+        assert np.allclose(iterative, dense, rtol=1e-6, atol=1e-6)
+        checked += 1
+    assert checked > 0
+
+
+def test_sweep_cap_reports_not_converged(spark):
+    from astrolabe.operators import grid
+
+    rows = [(1, i, j, None if 0 < i < 7 and 0 < j < 7 else 100.0) for i in range(8) for j in range(8)]
+    cells = spark.createDataFrame(rows, "grid_id long, i int, j int, value double")
+    _, summary = grid.fill_gaps(cells, tol=0.01, max_sweeps=3)
+    rep = summary.collect()[0]
+    assert rep["sweeps"] == 3 and not rep["converged"] and rep["max_change"] > 0.01
+    assert (rep["n_cells"], rep["n_gaps"]) == (64, 36)
