@@ -114,7 +114,7 @@ def _index_entries(block: TextBlock, docs: np.ndarray, parts: np.ndarray, window
     positions = _take_runs(first[sent], sizes[sent])
     sent_windows = (whole[positions] >> np.uint64(32)).astype(np.uint32)
     done = np.flatnonzero(settled)
-    follows = np.append(False, (done[1:] == done[:-1] + 1) & (first[done][1:] == (first + sizes)[done][:-1]) & (own[done][1:] == own[done][:-1]))
+    follows = np.append(False, (done[1:] == done[:-1] + 1) & (first[done][1:] == (first + sizes)[done][:-1]) & (own[done][1:] == own[done][:-1]))[: len(done)]
     lead, _ = _runs(~follows)
     spans = np.add.reduceat(sizes[done], lead) if len(done) else np.empty(0, dtype=np.int64)
     done = done[lead]
