@@ -270,7 +270,8 @@ def remove_copied_passages(
         entries.repartition("seed").sortWithinPartitions("seed").mapInArrow(_match_groups, _SPARK_FACTOR)
         .groupBy("doc", "part").agg(F.collect_list(F.struct("start", "size")).alias("found"))
     )
-    cut = rows.join(factors, ["doc", "part"], "left").select("row", _cutter(window)("text", "found").alias("cut"))
+    joined = rows.select("row", "doc", "part").join(factors, ["doc", "part"], "left")
+    cut = joined.select("row", _cutter(window)(F.col("row")[text], "found").alias("cut"))
     return with_outputs(cut, {text: F.coalesce("cut.text", F.col("row")[text]), **{name: F.col(f"cut.{name}") for name in ("n_words", "n_removed", "spans")}})
 
 
