@@ -60,7 +60,7 @@ def _duplicate_lines(block: TextBlock) -> np.ndarray:
     breaks = np.flatnonzero(block.data == 0x0A)
     starts = np.unique(np.concatenate([block.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(block.data)]
-    ends = np.minimum(np.append(starts[1:], len(block.data)), len(block.data))
+    ends = np.append(starts, len(block.data))[1:]
     ends = np.where(block.data[ends - 1] == 0x0A, ends - 1, ends) if len(ends) else ends
     filled = np.searchsorted(block.starts, ends) > np.searchsorted(block.starts, starts)
     starts, ends = starts[filled], ends[filled]
