@@ -17,7 +17,7 @@ def test_repetition_and_noise_are_rejected(spark):
     draw = random.Random(4)
     syllables = "an be co da el fi go hu in ja ke lo mi no or pa qui re so ti un ve wo ya zu".split()
     prose = " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(600))
-    noise = " ".join("".join(chr(draw.randrange(0x4E00, 0x9F00)) for _ in range(8)) for _ in range(200))
+    noise = " ".join("".join(chr(draw.randrange(0x21, 0x7F)) for _ in range(40)) for _ in range(600))
     rows = [(1, prose), (2, "buy now cheap " * 300), (3, noise), (4, None), (5, "a b c\nx\na b c\n\n\na b c |#"), (6, "")]
     found = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [found[i].kept for i in range(1, 7)] == [True, False, False, False, False, False]
