@@ -27,8 +27,6 @@ GRID_KEY = ("grid_id", "i", "j")
 NEIGHBOUR_OFFSETS = ((1, 0), (-1, 0), (0, 1), (0, -1))
 FILL_TOLERANCE = 0.01
 MAX_SWEEPS = 100_000
-# Groups up to this many gaps are solved densely; larger ones by conjugate gradients.
-DENSE_SOLVE_LIMIT = 1500
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
@@ -107,8 +105,8 @@ def gap_components(gaps: DataFrame, passes_per_check: int = 2, max_checks: int =
         moved = nxt.filter(F.col("label") < F.col("start")).limit(1).count()
         labels = nxt.select(*GRID_KEY, "label")
         if moved == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"gap labels still moved after {max_checks} checks")
 
 
 def gap_bundles(cells: DataFrame) -> DataFrame:
@@ -282,11 +280,6 @@ def _harmonic_group(pdf: pd.DataFrame) -> np.ndarray:
     if pdf["obs_cnt"].sum() == 0:
         return np.zeros(m)
     src, dst = _adjacency(pdf)
-    live = deg > 0
-    if m <= DENSE_SOLVE_LIMIT:
-        a = np.diag(np.where(live, deg, 1.0))
-        np.subtract.at(a, (dst, src), 1.0)
-        return np.linalg.solve(a, np.where(live, obs, 0.0))
     return _conjugate_gradient(deg, obs, src, dst)
 
 
@@ -301,7 +294,10 @@ def _harmonic(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _conjugate_gradient(deg, obs, src, dst, rtol: float = 1e-12, max_iter: int = 100_000):
-    """Solves (D − A) v = b for a symmetric positive definite gap Laplacian."""
+    """Solves (D − A) v = b for a symmetric positive definite gap Laplacian.
+
+    Raises an error if the residual has not fallen enough after ``max_iter`` steps.
+    """
     m = len(deg)
     diag = np.where(deg > 0, deg, 1.0)
     b = np.where(deg > 0, obs, 0.0)
@@ -316,7 +312,7 @@ def _conjugate_gradient(deg, obs, src, dst, rtol: float = 1e-12, max_iter: int =
     stop = rtol * max(float(b @ b), 1e-300)
     for _ in range(max_iter):
         if rs <= stop:
-            break
+            return v
         ap = apply(p)
         alpha = rs / float(p @ ap)
         v += alpha * p
@@ -324,7 +320,7 @@ def _conjugate_gradient(deg, obs, src, dst, rtol: float = 1e-12, max_iter: int =
         new = float(r @ r)
         p = r + (new / rs) * p
         rs = new
-    return v
+    raise RuntimeError(f"a gap group of {m} cells did not converge in {max_iter} steps")
 
 
 def harmonic_fill(cells: DataFrame) -> DataFrame:

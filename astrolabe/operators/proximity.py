@@ -134,13 +134,14 @@ def key_pairs(
     keys: DataFrame,
     tolerances: Mapping[str, float] = DEFAULT_TOLERANCES,
     axes: Sequence[str] = KEY_AXES,
+    heads: DataFrame | None = None,
 ) -> DataFrame:
-    """Matching ordered pairs of source keys, self pairs included.
+    """Matching ordered pairs of source keys, self pairs included; ``heads`` limits the left side.
 
     Columns: ``<axis>_l``, ``<axis>_r``, ``n_left``, ``n_right`` and the right key's
     ``first_t_r`` / ``last_t_r``.
     """
-    left = keys.select(
+    left = (keys if heads is None else heads).select(
         *[F.col(a).alias(f"{a}_l") for a in axes], F.col("n_signals").alias("n_left")
     )
     right = keys.select(
@@ -172,6 +173,7 @@ def source_statistics(
     signals: DataFrame | None,
     tolerances: Mapping[str, float] = DEFAULT_TOLERANCES,
     keys: DataFrame | None = None,
+    heads: DataFrame | None = None,
 ) -> DataFrame:
     """Per source key: signals holding it, pairs it heads and the times they cover.
 
@@ -179,11 +181,11 @@ def source_statistics(
     key (m signals sharing a key, each with n matches, give m * n); ``match_count``
     counts the signals that match the key once each. ``first_t`` / ``last_t`` range
     over the matching signals' times, nulls ignored. ``keys`` may pass an already
-    materialised per-key table instead of ``signals``.
+    materialised per-key table instead of ``signals``, ``heads`` the keys to report.
     """
     if keys is None:
         keys = materialise(source_keys(signals))
-    pairs = key_pairs(keys, tolerances)
+    pairs = key_pairs(keys, tolerances, heads=heads)
     stats = pairs.groupBy(*[F.col(f"{a}_l").alias(a) for a in KEY_AXES]).agg(
         F.max("n_left").alias("n_signals"),
         F.sum("n_right").alias("match_count"),
@@ -201,6 +203,30 @@ def source_statistics(
     )
 
 
+def leading_keys(keys: DataFrame, k: int = 1, tolerances: Mapping[str, float] = DEFAULT_TOLERANCES) -> DataFrame:
+    """The keys that can be among the ``k`` with the largest ``blip_count``, ties included.
+
+    A key with n signals counts at least n * n, and at most n times the signals in the 27 cells
+    around it. Keys whose upper bound is below the k-th largest lower bound drop out, so only the
+    others need their matching pairs.
+    """
+    cell = [f"_c{i}" for i in range(len(KEY_AXES))]
+    placed = keys.select("*", *[F.floor(F.col(a) / F.lit(tolerances[a] * (1.0 + CELL_SLACK))).alias(c) for a, c in zip(KEY_AXES, cell)])
+    offsets = F.array(*[F.array(*map(F.lit, step)) for step in itertools.product((-1, 0, 1), repeat=len(cell))])
+    spread = placed.groupBy(*cell).agg(F.sum("n_signals").alias("n")).withColumn("_o", F.explode(offsets))
+    around = spread.select("n", *[(F.col(c) + F.col("_o")[i]).alias(c) for i, c in enumerate(cell)]).groupBy(*cell).agg(F.sum("n").alias("around"))
+    least = keys.select((F.col("n_signals") * F.col("n_signals")).alias("low")).orderBy(F.desc("low")).limit(k).agg(F.min("low")).first()[0]
+    bound = F.col("n_signals") * F.col("around") >= F.lit(least if least is not None else 0)
+    return placed.join(around, cell).where(bound).select(*keys.columns)
+
+
+def strongest_sources(signals: DataFrame, k: int = 1, tolerances: Mapping[str, float] = DEFAULT_TOLERANCES) -> DataFrame:
+    """Statistics and rank of the ``k`` keys with the most matching blips."""
+    keys = materialise(source_keys(signals))
+    stats = source_statistics(None, tolerances, keys=keys, heads=leading_keys(keys, k, tolerances))
+    return rank_sources(stats, "blip_count", k)
+
+
 def rank_sources(stats: DataFrame, by: str = "blip_count", k: int = 1) -> DataFrame:
     """The ``k`` keys with the largest ``by``; ties to the smallest ra, dec, freq.
 

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from astrolabe.functions.tolerance import DEFAULT_TOLERANCES
 from astrolabe.operators import proximity
 from astrolabe.operators.proximity import KEY_AXES
-from astrolabe.operators.versions import BLIP_COLUMNS, distinct_rows, latest_versions
+from astrolabe.operators.versions import BLIP_COLUMNS, distinct_rows, latest_versions, merge_latest
 from astrolabe.session import new_scratch_path
 from astrolabe.sources import detector
-from astrolabe.sources.tables import read_table, write_table
+from astrolabe.sources.tables import path_exists, read_table, write_table
 
 SOURCE_COLUMNS = (*KEY_AXES, "blip_count", "first_t", "last_t", "time_span")
-# Rows a sampled search aims to keep; smaller tables are read whole.
-APPROX_SAMPLE_ROWS = 5_000_000
 
 
 def current_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,9 +31,15 @@ def blip_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blip_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Current-state blip table: the latest logged version per blip_id, written and read back."""
+    """Current-state blip table: the latest logged version per blip_id, written and read back.
+
+    Versions that an existing ``target`` already holds take part in the choice.
+    """
     target = target or new_scratch_path(spark, "blips_current")
-    write_table(current_signals(spark, tables_dir), target)
+    current = current_signals(spark, tables_dir)
+    if path_exists(spark, target):
+        current = merge_latest(spark.read.parquet(target), current)
+    write_table(current, target)
     return spark.read.parquet(target)
 
 
@@ -66,14 +70,12 @@ def source_time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strongest_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key with the most matching blips, its count and time span."""
-    stats = proximity.source_statistics(current_signals(spark, tables_dir))
-    return proximity.rank_sources(stats, "blip_count", 1).select(*SOURCE_COLUMNS)
+    return proximity.strongest_sources(current_signals(spark, tables_dir)).select(*SOURCE_COLUMNS)
 
 
 def top_sources(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten strongest keys, ranked, as a follow-up list."""
-    stats = proximity.source_statistics(current_signals(spark, tables_dir))
-    return proximity.rank_sources(stats, "blip_count", k).select("rank", *SOURCE_COLUMNS)
+    return proximity.strongest_sources(current_signals(spark, tables_dir), k).select("rank", *SOURCE_COLUMNS)
 
 
 def strongest_source_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,29 +99,13 @@ def approx_source_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proximity.approx_key_count(current_signals(spark, tables_dir))
 
 
-def approx_strongest_source(
-    spark: SparkSession, tables_dir: str, sample_rows: int = APPROX_SAMPLE_ROWS
-) -> DataFrame:
-    """A near-strongest key from a blip_id sample, with its count scaled up.
-
-    Blips are sampled by a hash of blip_id, so every version of a sampled blip is kept
-    and the latest-version rule still holds inside the sample. With sampling rate p,
-    m sampled signals on a key and N sampled matches estimate the count as m·N/p²,
-    whose relative error is about sqrt(1/(p·m) + 1/(p·N)): a fraction of a percent for
-    the heavy keys this search is after. Tables up to ``sample_rows`` are read whole,
-    which makes the answer exact.
+def approx_strongest_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest key with its count, quickly: only keys that can win get their pairs counted.
+
+    The bounds that rule the others out are exact, so the count is too.
     """
-    blips = read_table(spark, tables_dir, "blips").select(*BLIP_COLUMNS)
-    total = blips.count()
-    p = 1.0 if total <= sample_rows else sample_rows / total
-    if p < 1.0:
-        unit = F.xxhash64("blip_id").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-        blips = blips.filter(unit < F.lit(p))
-    stats = proximity.source_statistics(latest_versions(blips))
-    top = proximity.rank_sources(stats, "blip_count", 1)
-    return top.select(
-        *KEY_AXES, (F.col("blip_count") / F.lit(p * p)).alias("blip_count_est")
-    )
+    top = proximity.strongest_sources(current_signals(spark, tables_dir))
+    return top.select(*KEY_AXES, F.col("blip_count").cast("double").alias("blip_count_est"))
 
 
 # -- detector text files ---------------------------------------------------------------
@@ -139,8 +125,8 @@ def blip_ingest(
 ) -> DataFrame:
     """Valid lines to a signals table, invalid ones to a quarantine table.
 
-    Each (file_name, line_no) loads once across re-deliveries. Both tables are
-    rewritten whole from the input, so a re-run or a resumed run leaves them unchanged.
+    Each (file_name, line_no) loads once across re-deliveries and runs: lines that an
+    existing ``target`` already holds stay as they are, and the others are added.
     """
     out = target or new_scratch_path(spark, "ingest")
     valid, _ = ingest_lines(read_table(spark, tables_dir, "blip_lines"), out)
@@ -155,6 +141,9 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """
     out_dir = out_dir.rstrip("/")
     table = detector.classified_once(lines)
+    if path_exists(lines.sparkSession, out_dir):
+        loaded = lines.sparkSession.read.schema(table.schema).parquet(out_dir)
+        table = loaded.unionByName(table.join(loaded, list(detector.LINE_KEY), "left_anti"))
     write_table(table, out_dir, partition_by=["status"])
     written = lines.sparkSession.read.schema(table.schema).parquet(out_dir)
     valid = written.filter(F.col("status") == "valid").select(*detector.LINE_KEY, *detector.SIGNAL_AXES)

@@ -58,11 +58,9 @@ def test_sampled_search_estimates_within_bound(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _blips(spark, rows).write.parquet(os.path.join(folder, "blips.parquet"))
     exact = 6000 * 6000
-    got = signals.approx_strongest_source(spark, folder, sample_rows=4500).collect()[0]
+    got = signals.approx_strongest_source(spark, folder).collect()[0]
     assert (got["ra"], got["dec"], got["freq"]) == (100.0, 10.0, 500.0)
-    assert abs(got["blip_count_est"] - exact) <= 0.05 * exact
-    whole = signals.approx_strongest_source(spark, folder).collect()[0]
-    assert whole["blip_count_est"] == exact
+    assert got["blip_count_est"] == exact
 
 
 def test_holdout_boundary_across_many_ranges(spark, monkeypatch):
@@ -75,7 +73,7 @@ def test_holdout_boundary_across_many_ranges(spark, monkeypatch):
     assert sorted(k for k, v in tags.items() if v == "validation") == sorted(ids)[990:]
 
 
-def test_large_groups_use_conjugate_gradients(spark, tiny, monkeypatch):
+def test_gap_groups_settle_at_the_direct_solution(spark, tiny):
     from astrolabe.operators import grid
     from astrolabe.plans import grids
 
@@ -85,15 +83,50 @@ def test_large_groups_use_conjugate_gradients(spark, tiny, monkeypatch):
         one = one.sort_values(["i", "j"]).reset_index(drop=True)
         if one["obs_cnt"].sum() == 0:
             continue
-        dense = grid._harmonic_group(one)
-        monkeypatch.setattr(grid, "DENSE_SOLVE_LIMIT", 0)
-        iterative = grid._harmonic_group(one)
-        monkeypatch.setattr(grid, "DENSE_SOLVE_LIMIT", 1500)
-        assert np.allclose(iterative, dense, rtol=1e-6, atol=1e-6)
+        source, target = grid._adjacency(one)
+        matrix = np.diag(np.where(one["deg"] > 0, one["deg"], 1).astype(float))
+        np.subtract.at(matrix, (target, source), 1.0)
+        direct = np.linalg.solve(matrix, np.where(one["deg"] > 0, one["obs_sum"], 0.0))
+        assert np.allclose(grid._harmonic_group(one), direct, rtol=1e-6, atol=1e-6)
         checked += 1
     assert checked > 0
 
 
+def blips_folder(spark, path, rows):
+    from pyspark.sql import functions as F
+
+    columns = "blip_id long, ra double, dec double, freq double, t double, seconds long"
+    df = spark.createDataFrame(rows, columns).select("*", F.lit(1).cast("long").alias("scan_id"), F.timestamp_seconds("seconds").alias("logged_at"))
+    df.write.parquet(f"{path}/blips.parquet")
+    return str(path)
+
+
+def test_halves_loaded_into_one_table_equal_the_whole(spark, tmp_path):
+    from astrolabe.plans import signals
+
+    rows = [(i % 30, 10.0 + i, 5.0, 500.0, float(i), i) for i in range(60)]
+    first = blips_folder(spark, tmp_path / "a", rows[40:])
+    second = blips_folder(spark, tmp_path / "b", rows[:40])
+    target = str(tmp_path / "current")
+    signals.blip_upsert(spark, first, target)
+    found = signals.blip_upsert(spark, second, target)
+    assert {r.blip_id: r.ra for r in found.collect()} == {i: 40.0 + i for i in range(30)}
+
+
+def test_failed_strict_read_leaves_the_table(spark, tmp_path):
+    import pytest
+    from astrolabe.plans import signals
+
+    target = str(tmp_path / "signals")
+    for name, line in (("good", "1 2 3 4"), ("bad", "1 2 x 4")):
+        lines = spark.createDataFrame([(1, "f", 1, line)], "line_id long, file_name string, line_no int, line string")
+        lines.write.parquet(str(tmp_path / name / "blip_lines.parquet"))
+    signals.read_signals_strict(spark, str(tmp_path / "good"), target)
+    with pytest.raises(Exception, match="malformed detector line"):
+        signals.read_signals_strict(spark, str(tmp_path / "bad"), target)
+    assert spark.read.parquet(target).count() == 1
+
+
 def test_sweep_cap_reports_not_converged(spark):
     from astrolabe.operators import grid
 
