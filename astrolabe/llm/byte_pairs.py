@@ -27,7 +27,8 @@ from astrolabe.sources.tables import read_table
 
 #: How byte-level vocabularies split text before merging.
 SPLIT = r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
-CACHED_WORDS = 600_000
+#: Encoded words that a process keeps, about 200 bytes each, beside those of the texts at hand.
+CACHED_WORDS = 150_000
 NOTHING = np.int64((1 << 62) - 1)
 
 
@@ -135,9 +136,9 @@ class BytePairs:
         """Token ids of each text; added tokens in a text become their own ids."""
         pieces = [self.marks.split(text) if self.marks and self.marks.search(text) else [text] for text in texts]
         cut = [[[piece] if piece in self.added else self.split.findall(piece) for piece in parts] for parts in pieces]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         found = {word for parts in cut for words in parts for word in words}
+        if len(self.known) > CACHED_WORDS:
+            self.known = {word: self.known[word] for word in found & self.known.keys()}
         new = [word for word in found if word not in self.known]
         self.known.update(zip(new, self.encode_words([word.encode() for word in new])))
         self.known.update((token, number.to_bytes(4, "little")) for token, number in self.added.items())
