@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,14 +21,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolabe.llm.frames import with_outputs
+from astrolabe.llm.frames import prepare, with_outputs
 from astrolabe.llm.words import text_blocks
-from astrolabe.session import ship_package
 from astrolabe.sources.tables import read_table
 
 #: How byte-level vocabularies split text before merging.
 SPLIT = r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
-#: Encoded words that a process keeps, about 200 bytes each, beside those of the texts at hand.
+#: Encoded words that a task keeps, about 200 bytes each, beside those of the texts at hand.
 CACHED_WORDS = 150_000
 NOTHING = np.int64((1 << 62) - 1)
 
@@ -174,16 +174,19 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, text: str = "te
     ``n_tokens`` and ``token_ids``: little-endian unsigned 32-bit integers, packed. These replace
     input columns of the same names. Null and empty texts have no tokens.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     shared = _shared(docs.sparkSession, vocabulary)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        pairs, out = loaded(shared.value), []
-        for block in text_blocks(texts):
-            rows = zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())
-            data = block.data.tobytes()
-            out.extend(pairs.encode([data[a:b].decode("utf-8", "replace") for a, b in rows]))
-        return pa.array(out, pa.binary())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs = loaded(shared.value)
+        for texts in batches:
+            out = []
+            for block in text_blocks(texts):
+                rows = zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())
+                data = block.data.tobytes()
+                out.extend(pairs.encode([data[a:b].decode("utf-8", "replace") for a, b in rows]))
+            yield pa.array(out, pa.binary())
+        pairs.known = {}
 
     rows = docs.select(F.struct("*").alias("row"), F.arrow_udf(encode, "binary")(F.col(text)).alias("ids"))
     return with_outputs(rows, {"n_tokens": (F.octet_length("ids") / 4).cast("long"), "token_ids": F.col("ids")})
@@ -191,7 +194,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, text: str = "te
 
 def decode_texts(encoded: DataFrame, vocabulary: str | None = None, token_ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Adds the text that packed token ids spell, as column ``text``; null ids spell nothing."""
-    ship_package(encoded.sparkSession)
+    prepare(encoded.sparkSession)
     shared = _shared(encoded.sparkSession, vocabulary)
 
     def decode(ids: pa.Array) -> pa.Array:

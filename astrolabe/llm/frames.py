@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolabe.session import new_scratch_path
+from astrolabe.session import new_scratch_path, ship_package
+
+#: Texts travel between Spark and Python in batches of about this size, whatever their number.
+BATCH_BYTES = 8 << 20
+
+
+def prepare(spark: SparkSession) -> None:
+    """Lets the session's Python workers import this package and bounds the batches they get."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def with_outputs(rows: DataFrame, outputs: dict[str, Column], whole: str = "row") -> DataFrame:

@@ -18,8 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolabe.llm.frames import with_outputs
-from astrolabe.session import ship_package
+from astrolabe.llm.frames import prepare, with_outputs
 from astrolabe.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -127,7 +126,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", r
     hash of ``row_key`` and the text and spread evenly over the languages. The sample's n-gram
     counts are gathered where the job starts, about 10 kB for each row.
     """
-    ship_package(labelled.sparkSession)
+    prepare(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(row_key).alias("key")).where("text is not null and text != '' and lang is not null")
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
@@ -174,7 +173,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
     texts if the model knows no language, get ``und`` with score 0. Ties go to the language that
     comes first in the alphabet.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:

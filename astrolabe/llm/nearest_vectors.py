@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from astrolabe.session import ship_package
+from astrolabe.llm.frames import prepare
 from astrolabe.sources.tables import read_table
 
 NEAREST = 10
@@ -134,7 +134,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, vec_id: str = "vec_id",
     a query gets them all. Rows that repeat an id and a vector count once.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare(spark)
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & _usable(F.col("vector")))
     counted = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries"), F.mode(F.size("vector")).alias("length")).first()

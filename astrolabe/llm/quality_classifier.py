@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolabe.llm.frames import with_outputs
+from astrolabe.llm.frames import prepare, with_outputs
 from astrolabe.llm.words import TextBlock, mix, text_blocks, windows
-from astrolabe.session import ship_package
 from astrolabe.sources.tables import read_table
 
 TERM_BITS = 14
@@ -116,7 +115,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     Document frequencies cover all texts. About ``labelled_rows`` labelled documents, chosen by a
     hash of their id, become the neighbours. Null labels and ids without a text are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     found = docs.select(F.coalesce(F.col(text), F.lit(""))).mapInArrow(_document_frequencies, "term int, rows long").groupBy("term").agg(F.sum("rows").alias("rows")).toPandas()
     frequency = np.zeros(TERMS + 1)
     frequency[found["term"]] = found["rows"]
@@ -159,7 +158,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     They replace input columns of the same names. Texts without words, null ones included, have no
     neighbours and get the share of good labels.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:

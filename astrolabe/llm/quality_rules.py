@@ -14,9 +14,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolabe.llm.frames import with_outputs
+from astrolabe.llm.frames import prepare, with_outputs
 from astrolabe.llm.words import TextBlock, mix, text_blocks, windows
-from astrolabe.session import ship_package
 from astrolabe.sources.tables import read_table
 
 #: From this many bytes on, the smallest and largest ratio of a whole text.
@@ -127,7 +126,7 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     A null text counts as empty: no words, so it fails. Texts below the shortest band are never
     rejected for their ratio.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     measure = F.arrow_udf(_measure, ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()))
     measured = docs.select(F.struct("*").alias("row"), measure(F.col(text)).alias("m"))
     failed = (F.col("m.n_words") < MIN_WORDS) | (100 * F.col("m.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("m.n_words"))

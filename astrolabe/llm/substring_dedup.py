@@ -25,9 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolabe.llm.frames import with_outputs
+from astrolabe.llm.frames import prepare, with_outputs
 from astrolabe.llm.words import TextBlock, mix, text_blocks, windows
-from astrolabe.session import ship_package
 from astrolabe.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -259,7 +258,7 @@ def remove_copied_passages(
     than a window stay whole. Of documents with a null id, none is earlier than another, and all
     come after those with an id. Rows that repeat an id are never copies of each other.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col(text).alias("text"),

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolabe.llm.frames import stored
-from astrolabe.session import new_scratch_path, ship_package
+from astrolabe.llm.frames import prepare, stored
+from astrolabe.session import new_scratch_path
 from astrolabe.sources.tables import read_table
 
 RECORD_END = "\r\n\r\n"
@@ -232,7 +232,7 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
     The order holds within each partition and from one partition to the next. An archive must fit
     in a task's memory; an empty folder gives no rows.
     """
-    ship_package(spark)
+    prepare(spark)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
     runs = stored(archives.mapInArrow(_sorted_runs, _CAPTURE), "runs")
     return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(_merge_range, _CAPTURE)
