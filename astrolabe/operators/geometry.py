@@ -6,9 +6,8 @@ one task. Principal axes come from the d x d covariance of each cluster: the poi
 are reduced to d(d+1)/2 ``covar_samp`` values per cluster by Spark, and only those
 tiny matrices are eigen-decomposed, one cluster per group of ``applyInPandas``.
 
-Centroids, bases and other per-cluster rows join back to the points by equi-join;
-they have one row per cluster, and adaptive execution broadcasts them at runtime
-once their measured size is under the broadcast threshold.
+Centroids, bases and other per-cluster rows join back to the points. They are written
+once, counted and broadcast, so that the points are not shuffled to a few cluster ids.
 """
 
 from __future__ import annotations
@@ -22,9 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from astrolabe.functions.vectors import dot, elements, total
+from astrolabe.operators.proximity import materialise
 from astrolabe.session import ship_package
 
 DIM = 6
+# Most clusters whose rows are broadcast to the points; more are joined by a shuffle.
+BROADCAST_CLUSTERS = 100_000
+
+
+def _beside_points(clusters: DataFrame) -> DataFrame:
+    """Per-cluster rows, ready to join to the points."""
+    clusters = materialise(clusters)
+    return F.broadcast(clusters) if clusters.count() <= BROADCAST_CLUSTERS else clusters
 
 
 def cluster_moments(points: DataFrame, dim: int = DIM, by: str = "cluster", vec: str = "x") -> DataFrame:
@@ -45,7 +53,7 @@ def center_by_group(
     points: DataFrame, centroids: DataFrame, dim: int = DIM, by: str = "cluster", vec: str = "x"
 ) -> DataFrame:
     """Adds ``centered``: the point minus its cluster's centroid."""
-    joined = points.join(centroids.select(by, "centroid"), on=by, how="inner")
+    joined = points.join(_beside_points(centroids.select(by, "centroid")), on=by, how="inner")
     diff = F.array(*[a - b for a, b in zip(elements(vec, dim), elements("centroid", dim))])
     return joined.withColumn("centered", diff).drop("centroid")
 
@@ -60,8 +68,7 @@ def with_centroid_distance(
     """
     if centroids is None:
         centroids = cluster_moments(points, dim, by, vec)
-    centroids = centroids.select(by, "centroid")
-    joined = points.join(centroids, on=by, how="inner")
+    joined = points.join(_beside_points(centroids.select(by, "centroid")), on=by, how="inner")
     sq = total([(a - b) * (a - b) for a, b in zip(elements(vec, dim), elements("centroid", dim))])
     return joined.withColumn("d", F.sqrt(sq)).drop("centroid")
 
@@ -84,7 +91,8 @@ def radial_histogram(distances: DataFrame, bins: int = 30, by: str = "cluster")
     The last bin includes the maximum; when all distances are equal every point is
     in bin 1.
     """
-    w = distances.groupBy(by).agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+    distances = materialise(distances.select(by, "d"))
+    w = _beside_points(distances.groupBy(by).agg(F.min("d").alias("lo"), F.max("d").alias("hi")))
     nb = F.lit(bins)
     binned = distances.join(w, on=by, how="inner").select(
         by,
@@ -105,11 +113,24 @@ def radial_histogram(distances: DataFrame, bins: int = 30, by: str = "cluster")
 def radial_quantiles(
     distances: DataFrame, probabilities=(0.5, 0.9), accuracy: int = 10_000, by: str = "cluster"
 ) -> DataFrame:
-    """Approximate quantiles of the distances; rank error at most 1/accuracy."""
-    q = F.percentile_approx("d", list(probabilities), accuracy)
-    out = distances.groupBy(by).agg(q.alias("_q"))
-    names = [f"p{int(round(p * 100))}" for p in probabilities]
-    return out.select(by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    """Approximate quantiles of the distances; rank error at most 1/accuracy.
+
+    In a small cluster neighbouring distances are far apart in rank. Of an approximate quantile
+    and the distance below it, the one whose measured share is closer is returned.
+    """
+    distances = materialise(distances.select(by, "d"))
+    near = distances.groupBy(by).agg(F.percentile_approx("d", list(probabilities), accuracy).alias("_q"))
+    d, n = F.col("d"), F.count(F.lit(1))
+
+    def closer(i: int, p: float):
+        q = F.col("_q")[i]
+        below, upto = F.count_if(d < q) / n, F.count_if(d <= q) / n
+        lower = F.max(F.when(d < q, d))
+        return F.when(F.abs(below - p) < F.abs(upto - p), F.coalesce(lower, F.max(q))).otherwise(F.max(q))
+
+    return distances.join(_beside_points(near), on=by).groupBy(by).agg(
+        *[closer(i, p).alias(f"p{int(round(p * 100))}") for i, p in enumerate(probabilities)]
+    )
 
 
 def cluster_summary(points: DataFrame, dim: int = DIM, by: str = "cluster", vec: str = "x") -> DataFrame:
@@ -196,7 +217,7 @@ def basis_wide(pca: DataFrame, by: str = "cluster") -> DataFrame:
 
 def pca_scores(points: DataFrame, basis: DataFrame, dim: int = DIM, by: str = "cluster", vec: str = "x") -> DataFrame:
     """Adds ``scores``: the uncentred point's dot product with each loading."""
-    joined = points.join(basis.select(by, "loadings"), on=by, how="inner")
+    joined = points.join(_beside_points(basis.select(by, "loadings")), on=by, how="inner")
     scores = [dot(vec, F.col("loadings")[k], dim) for k in range(dim)]
     return joined.withColumn(
         "scores", F.when(F.col("loadings")[0].isNotNull(), F.array(*scores))

@@ -61,6 +61,25 @@ def test_box_distances(box):
     assert len(hist) == 30 and hist[1] == 8 and sum(hist.values()) == 8
 
 
+def test_quantiles_take_the_closer_neighbour(spark):
+    rows = [(0, float(i)) for i in range(1, 50)] + [(1, 7.0)]
+    found = geometry.radial_quantiles(spark.createDataFrame(rows, "cluster int, d double"), (0.5, 0.9)).collect()
+    by_cluster = {r["cluster"]: (r["p50"], r["p90"]) for r in found}
+    assert by_cluster[0][0] in (24.0, 25.0) and by_cluster[0][1] == 44.0
+    assert by_cluster[1] == (7.0, 7.0)
+
+
+def test_points_are_not_shuffled_by_cluster(spark, box):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for joined in (geometry.with_centroid_distance(box), geometry.center_by_group(box, geometry.cluster_moments(box))):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning(cluster" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_box_cost_at_one_centre(box):
     assert clustering.total_squared_deviation(box, 6).collect()[0]["cost"] == pytest.approx(112.0)
     centre = clustering.mean_centre(box, 6)
