@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from astrolabe.functions.tolerance import DEFAULT_TOLERANCES
 from astrolabe.operators import proximity
-from astrolabe.operators.proximity import KEY_AXES
+from astrolabe.operators.proximity import KEY_AXES, materialise
 from astrolabe.operators.versions import BLIP_COLUMNS, distinct_rows, latest_versions, merge_latest
 from astrolabe.session import new_scratch_path
 from astrolabe.sources import detector
@@ -108,6 +108,20 @@ def approx_strongest_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select(*KEY_AXES, F.col("blip_count").cast("double").alias("blip_count_est"))
 
 
+def archive_crossmatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey source keys that archived detector lines confirm.
+
+    Per key: the survey signals that hold it, the archived signals within tolerance of it, each
+    counted once, and the first and last time of those.
+    """
+    survey = proximity.source_keys(current_signals(spark, tables_dir))
+    archive = materialise(proximity.source_keys(detector.valid_signals(read_table(spark, tables_dir, "blip_lines"))))
+    stats = proximity.source_statistics(None, keys=archive, heads=survey)
+    return stats.select(
+        *KEY_AXES, F.col("n_signals").alias("n_survey"), F.col("match_count").alias("n_archive"), "first_t", "last_t"
+    )
+
+
 # -- detector text files ---------------------------------------------------------------
 
 

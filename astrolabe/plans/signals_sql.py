@@ -128,3 +128,15 @@ PULSAR_SEARCH = _LINES + """
 SELECT ra, dec, freq, blip_count, first_t, last_t, last_t - first_t AS time_span
 FROM stats ORDER BY blip_count DESC, ra, dec, freq LIMIT 1
 """
+
+ARCHIVE_CROSSMATCH = _SIGNALS + _LINES.replace("WITH", ",", 1) + """
+, archive AS (
+    SELECT DISTINCT file_name, line_no, CAST(toks[1] AS DOUBLE) AS ra, CAST(toks[2] AS DOUBLE) AS dec,
+           CAST(toks[3] AS DOUBLE) AS t, CAST(toks[4] AS DOUBLE) AS freq
+    FROM classified WHERE reason IS NULL
+)
+SELECT k.ra, k.dec, k.freq, max(k.n_signals) AS n_survey, count(*) AS n_archive, min(a.t) AS first_t, max(a.t) AS last_t
+FROM keys k JOIN archive a
+  ON abs(k.ra - a.ra) < 0.2::DOUBLE AND abs(k.dec - a.dec) < 0.2::DOUBLE AND abs(k.freq - a.freq) < 0.2::DOUBLE
+GROUP BY k.ra, k.dec, k.freq
+"""
