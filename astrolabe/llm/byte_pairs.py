@@ -4,8 +4,9 @@ Each word keeps a segment tree over the ranks of its adjacent pairs. The root na
 pair of the lowest rank; merging it changes three leaves and the paths above them. The trees of
 many words are stored as the rows of one array and take their merges in step.
 
-The vocabulary is the JSON file of a byte-level BPE tokenizer. It is read where the job starts and
-broadcast; vocabularies have a fixed size of a few megabytes.
+The vocabulary is the JSON file of a byte-level BPE tokenizer. It is read and turned into tables where
+the job starts. The tables have a fixed size of a few megabytes and are broadcast, so that Python
+workers parse no JSON and let go of them when they turn to another job.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -151,19 +151,13 @@ class BytePairs:
         return b"".join(spelled).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def loaded(vocabulary: str) -> BytePairs:
-    """The vocabulary as this process has it, with its known words."""
-    return BytePairs(vocabulary)
-
-
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _shared(spark: SparkSession, vocabulary: str | None):
     with open(vocabulary or default_vocabulary(), encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(BytePairs(file.read()))
 
 
 def encode_texts(docs: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
@@ -178,7 +172,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, text: str = "te
     shared = _shared(docs.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = loaded(shared.value)
+        pairs = shared.value
         for texts in batches:
             out = []
             for block in text_blocks(texts):
@@ -198,7 +192,7 @@ def decode_texts(encoded: DataFrame, vocabulary: str | None = None, token_ids: s
     shared = _shared(encoded.sparkSession, vocabulary)
 
     def decode(ids: pa.Array) -> pa.Array:
-        pairs = loaded(shared.value)
+        pairs = shared.value
         return pa.array([pairs.decode(tokens.as_py() or b"") for tokens in ids], pa.string())
 
     rows = encoded.select(F.struct("*").alias("row"), F.arrow_udf(decode, "string")(F.col(token_ids)).alias("decoded"))
