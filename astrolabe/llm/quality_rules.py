@@ -18,14 +18,19 @@ from astrolabe.llm.frames import prepare, with_outputs
 from astrolabe.llm.words import TextBlock, mix, text_blocks, windows
 from astrolabe.sources.tables import read_table
 
-#: From this many bytes on, the smallest and largest ratio of a whole text.
-BANDS = ((0, 0.0, 9.9), (128, 0.40, 1.10), (256, 0.40, 0.95), (1024, 0.38, 0.85), (4096, 0.35, 0.80), (16384, 0.30, 0.75))
-CHUNK_BYTES, CHUNK_BAND, BAD_CHUNKS = 2048, (0.35, 0.85), 0.2
+#: Bytes of a whole text, and its smallest and largest ratio: the spread of good prose of that length, 0.02 to 0.05 wider
+#: on either side. Between two lengths the limits change evenly with the logarithm of the length.
+BANDS = (
+    (128, 0.62, 1.02), (256, 0.57, 0.85), (512, 0.53, 0.76), (1024, 0.48, 0.63), (2048, 0.45, 0.55),
+    (4096, 0.42, 0.50), (8192, 0.40, 0.475), (16384, 0.385, 0.455), (65536, 0.35, 0.43),
+)
+CHUNK_BYTES, CHUNK_BAND, BAD_CHUNKS = 2048, (0.45, 0.55), 0.2
 LEVEL = 3
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 SYMBOLS = b"#*$%&|<>"
 
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS, dtype=np.uint8))
+_LOG_BYTES, _LOW, _HIGH = np.log2([band[0] for band in BANDS]), [band[1] for band in BANDS], [band[2] for band in BANDS]
 _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 
 
@@ -79,12 +84,19 @@ def _repeated_words(block: TextBlock) -> np.ndarray:
     return _per_row(covered, block.bounds)
 
 
+def ratio_limits(n_bytes: int) -> tuple[float, float]:
+    """Smallest and largest ratio of a text of this length; any ratio will do below the shortest band."""
+    if n_bytes < BANDS[0][0]:
+        return 0.0, np.inf
+    return float(np.interp(np.log2(n_bytes), _LOG_BYTES, _LOW)), float(np.interp(np.log2(n_bytes), _LOG_BYTES, _HIGH))
+
+
 def within_bands(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
     """Ratio of the whole text, share of chunks outside the chunk band, and the verdict."""
     if not text:
         return 1.0, 0.0, True
     ratio = len(compressor.compress(text)) / len(text)
-    _, low, high = next(band for band in reversed(BANDS) if len(text) >= band[0])
+    low, high = ratio_limits(len(text))
     chunks = [text[at : at + CHUNK_BYTES] for at in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
     bad = sum(not CHUNK_BAND[0] <= len(compressor.compress(chunk)) / CHUNK_BYTES <= CHUNK_BAND[1] for chunk in chunks)
     share = bad / len(chunks) if chunks else 0.0

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import random
 from collections import Counter
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from astrolabe.llm.preferences import preference_pairs
-from astrolabe.llm.quality_rules import judge_quality
+from astrolabe.llm.quality_rules import LEVEL, judge_quality, within_bands
 from astrolabe.llm.source_mixing import mix_sources
 
 
@@ -26,6 +28,20 @@ def test_repetition_and_noise_are_rejected(spark):
     assert found[4].n_words == 0
 
 
+def test_encoded_and_mildly_repetitive_texts_are_out_of_their_bands():
+    # Made-up prose and random bytes.
+    draw = random.Random(7)
+    syllables = "an be co da el fi go hu in ja ke lo mi no or pa qui re so ti un ve wo ya zu".split()
+    compressor = zstandard.ZstdCompressor(level=LEVEL)
+    for size in (4096, 12000, 40000):
+        prose = " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(size // 2))[:size]
+        marked = " ".join(word + " read more here now" * (i % 8 == 7) for i, word in enumerate(prose.split()))[:size]
+        raw = draw.randbytes(size)
+        lines = "\n".join(raw[at : at + 32].hex() for at in range(0, size, 32))[:size]
+        found = [within_bands(text, compressor)[2] for text in (prose.encode(), marked.encode(), base64.encodebytes(raw)[:size], lines.encode())]
+        assert found == [True, False, False, False]
+
+
 def test_odd_rows_are_judged_and_mixed(odd_docs, no_docs):
     assert judge_quality(odd_docs).count() == 15 and judge_quality(no_docs).count() == 0
     assert mix_sources(odd_docs).count() == 15 and mix_sources(no_docs).count() == 0
