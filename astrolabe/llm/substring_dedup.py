@@ -59,16 +59,16 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _joined(binary: pa.Array) -> np.ndarray:
-    """The 32-bit values of all the cells of a binary column, one after another."""
+    """The 64-bit values of all the cells of a binary column, one after another."""
     offsets = np.frombuffer(binary.buffers()[1], dtype=np.int32)[binary.offset : binary.offset + len(binary) + 1]
     data = binary.buffers()[2]
-    return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]].view(np.uint32) if data else np.empty(0, np.uint32)
+    return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]].view(np.uint64) if data else np.empty(0, np.uint64)
 
 
 def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Consecutive slices of 32-bit values as the cells of a binary column."""
+    """Consecutive slices of 64-bit values as the cells of a binary column."""
     offsets = np.zeros(len(sizes) + 1, dtype=np.int32)
-    np.cumsum(sizes * 4, out=offsets[1:])
+    np.cumsum(sizes * 8, out=offsets[1:])
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
@@ -111,7 +111,6 @@ def _index_entries(block: TextBlock, docs: np.ndarray, parts: np.ndarray, window
     settled, asks = doc > smallest, leads | (doc == smallest)
     sent = np.flatnonzero(asks)
     positions = _take_runs(first[sent], sizes[sent])
-    sent_windows = (whole[positions] >> np.uint64(32)).astype(np.uint32)
     done = np.flatnonzero(settled)
     follows = np.append(False, (done[1:] == done[:-1] + 1) & (first[done][1:] == (first + sizes)[done][:-1]) & (own[done][1:] == own[done][:-1]))[: len(done)]
     lead, _ = _runs(~follows)
@@ -123,7 +122,7 @@ def _index_entries(block: TextBlock, docs: np.ndarray, parts: np.ndarray, window
     return pa.RecordBatch.from_arrays(
         [
             pa.array(seeds), pa.array(doc[both]), pa.array(part[both]), pa.array(start[both]),
-            pa.array(np.concatenate([sizes[sent], spans]).astype(np.int32)), _binary(sent_windows, cells),
+            pa.array(np.concatenate([sizes[sent], spans]).astype(np.int32)), _binary(whole[positions], cells),
         ],
         schema=_ENTRY,
     )
@@ -148,7 +147,7 @@ def _matched(entries: pa.Table) -> pa.RecordBatch:
     seed, doc, part, start, size = (entries.column(i).to_numpy() for i in range(5))
     hashes = entries.column("hashes").combine_chunks()
     hashes = hashes.chunk(0) if isinstance(hashes, pa.ChunkedArray) else hashes
-    cells = np.diff(np.frombuffer(hashes.buffers()[1], dtype=np.int32)[hashes.offset : hashes.offset + len(hashes) + 1]) // 4
+    cells = np.diff(np.frombuffer(hashes.buffers()[1], dtype=np.int32)[hashes.offset : hashes.offset + len(hashes) + 1]) // 8
     values = _joined(hashes)
     group_first, group_size = _runs(np.append(True, seed[1:] != seed[:-1]))
     group = np.repeat(np.arange(len(group_first)), group_size)
@@ -156,7 +155,7 @@ def _matched(entries: pa.Table) -> pa.RecordBatch:
     asked = np.flatnonzero(shared)
     at = np.cumsum(cells) - cells
     entry = np.repeat(asked, cells[asked])
-    key = (group[entry].astype(np.uint64) << np.uint64(32)) | values[_take_runs(at[asked], cells[asked])]
+    key = values[_take_runs(at[asked], cells[asked])]
     order = np.argsort(key)
     found = np.zeros(len(key), dtype=bool)
     if len(key):

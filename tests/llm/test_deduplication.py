@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
 from astrolabe.llm.near_duplicates import near_duplicate_groups
 from astrolabe.llm.substring_dedup import remove_copied_passages
+from astrolabe.llm.words import text_blocks, windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -38,6 +43,17 @@ def test_removes_the_words_that_brute_force_removes(odd_docs):
     assert [r.text for r in found if r.doc_id == 20] == [None]
 
 
+def test_a_common_notice_in_different_surroundings_cuts_nothing_else(spark):
+    # Made-up words; of many twelve-word notices the one that owns nearly every window around it.
+    words = [f"n{i}" for i in range(20000)]
+    at = int(np.argmin(windows(next(text_blocks(pa.array([" ".join(words)]))).word_hashes(), 12)))
+    draw, notice = random.Random(3), " ".join(words[at : at + 12])
+    rows = [(i, " ".join([*(f"{draw.getrandbits(24):x}" for _ in range(38)), notice, *(f"{draw.getrandbits(24):x}" for _ in range(38))])) for i in range(24000)]
+    rows.append((30000, "new start " + rows[7][1]))
+    found = remove_copied_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()
+    assert [(r.doc_id, r.n_removed, r.text.strip()) for r in found] == [(30000, 88, "new start")]
+
+
 def components(rows, size, percent):
     sets = {}
     for doc, text in rows:
