@@ -13,7 +13,9 @@ The method is relative Lempel-Ziv parsing against an index that is spread over t
 
 Only one entry for each block of about twenty windows is shuffled by key. Blocks that a task
 sees several times are settled inside the task, so a passage that a third of all documents share
-sends a few rows for each task instead of one for each document.
+sends a few rows for each task instead of one for each document. A short passage in many different
+surroundings leaves one seed with very many blocks. Such seeds are found on a sample of the
+documents, and their windows meet by their own hashes, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolabe.llm.frames import prepare, with_outputs
+from astrolabe.llm.frames import prepare, stored, with_outputs
 from astrolabe.llm.words import TextBlock, mix, text_blocks, windows
 from astrolabe.sources.tables import read_table
 
@@ -33,6 +36,8 @@ WINDOW_WORDS = 50
 SEED_WORDS = 12
 INDEX_BLOCK_BYTES = 8 << 20
 LAST_ID = (1 << 63) - 1
+#: Blocks of one seed from which its windows are dealt singly, and the share of documents on which they are counted.
+HOT_BLOCKS, COUNTED_SHARE = 5000, 1 / 16
 
 _ENTRY = pa.schema(
     [("seed", pa.int64()), ("doc", pa.int64()), ("part", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("hashes", pa.binary())]
@@ -40,6 +45,7 @@ _ENTRY = pa.schema(
 _FACTOR = pa.schema([("doc", pa.int64()), ("part", pa.int64()), ("start", pa.int32()), ("size", pa.int32())])
 _SPARK_ENTRY = "seed long, doc long, part long, start int, size int, hashes binary"
 _SPARK_FACTOR = "doc long, part long, start int, size int"
+_SPARK_WINDOW = "seed long, window long, doc long, part long, start int"
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -195,6 +201,42 @@ def _match_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _matched(pa.Table.from_batches(held))
 
 
+def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The seeds of the entries that still look for copies."""
+    for batch in batches:
+        yield batch.filter(pc.greater(pc.binary_length(batch.column("hashes")), 0)).select(["seed"])
+
+
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each window of the entries."""
+    for batch in batches:
+        cells = pc.binary_length(batch.column("hashes")).to_numpy(zero_copy_only=False) // 8
+        entry = np.repeat(np.arange(batch.num_rows), cells)
+        start = batch.column("start").to_numpy()[entry] + _take_runs(np.zeros(len(cells), dtype=np.int64), cells)
+        seed, doc, part = (pa.array(batch.column(name).to_numpy()[entry]) for name in ("seed", "doc", "part"))
+        window = pa.array(_joined(batch.column("hashes")).view(np.int64))
+        yield pa.RecordBatch.from_arrays([seed, window, doc, part, pa.array(start.astype(np.int32))], names=["seed", "window", "doc", "part", "start"])
+
+
+def _factors(rows: DataFrame, window: int, seed_words: int) -> DataFrame:
+    """Runs of windows of each document that a smaller document holds too."""
+    index = _indexer(window, seed_words)
+    counted = rows.sample(COUNTED_SHARE, seed=1).mapInArrow(lambda batches: _seeds(index(batches)), "seed long")
+    hot = stored(counted.groupBy("seed").count().where(F.col("count") > HOT_BLOCKS * COUNTED_SHARE).select("seed"), "hot_seeds")
+    entries = rows.mapInArrow(index, _SPARK_ENTRY)
+    if hot.isEmpty():
+        return _met_by_seed(entries)
+    spread = entries.join(F.broadcast(hot), "seed", "left_semi").select(entries.columns)
+    spread = stored(spread.mapInArrow(_single_windows, _SPARK_WINDOW), "windows")
+    first = spread.groupBy("seed", "window").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where("owner < last")
+    copied = spread.join(first, ["seed", "window"]).where("doc > owner").select("doc", "part", "start", F.lit(1).alias("size"))
+    return _met_by_seed(entries.join(F.broadcast(hot), "seed", "left_anti").select(entries.columns)).union(copied)
+
+
+def _met_by_seed(entries: DataFrame) -> DataFrame:
+    return entries.repartition("seed").sortWithinPartitions("seed").mapInArrow(_match_groups, _SPARK_FACTOR)
+
+
 def _parse(n_words: int, starts: np.ndarray, sizes: np.ndarray, window: int) -> list[tuple[int, int]]:
     """Greedy parse of one document: its copied factors as (first word, end).
 
@@ -263,11 +305,8 @@ def remove_copied_passages(
         F.col(text).alias("text"),
         F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("doc"),
     ).withColumn("part", F.xxhash64("doc", "text"))
-    entries = rows.select("doc", "part", "text").mapInArrow(_indexer(window, seed_words), _SPARK_ENTRY)
-    factors = (
-        entries.repartition("seed").sortWithinPartitions("seed").mapInArrow(_match_groups, _SPARK_FACTOR)
-        .groupBy("doc", "part").agg(F.collect_list(F.struct("start", "size")).alias("found"))
-    )
+    factors = _factors(rows.select("doc", "part", "text"), window, seed_words)
+    factors = factors.groupBy("doc", "part").agg(F.collect_list(F.struct("start", "size")).alias("found"))
     joined = rows.select("row", "doc", "part").join(factors, ["doc", "part"], "left")
     cut = joined.select("row", _cutter(window)(F.col("row")[text], "found").alias("cut"))
     return with_outputs(cut, {text: F.coalesce("cut.text", F.col("row")[text]), **{name: F.col(f"cut.{name}") for name in ("n_words", "n_removed", "spans")}})

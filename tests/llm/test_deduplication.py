@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from astrolabe.llm import substring_dedup
 from astrolabe.llm.near_duplicates import near_duplicate_groups
 from astrolabe.llm.substring_dedup import remove_copied_passages
 from astrolabe.llm.words import text_blocks, windows
@@ -54,6 +55,12 @@ def test_a_common_notice_in_different_surroundings_cuts_nothing_else(spark):
     assert [(r.doc_id, r.n_removed, r.text.strip()) for r in found] == [(30000, 88, "new start")]
 
 
+def test_windows_dealt_singly_find_the_same_copies(odd_docs, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "HOT_BLOCKS", 1)
+    monkeypatch.setattr(substring_dedup, "COUNTED_SHARE", 1.0)
+    test_removes_the_words_that_brute_force_removes(odd_docs)
+
+
 def components(rows, size, percent):
     sets = {}
     for doc, text in rows:
