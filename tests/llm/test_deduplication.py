@@ -13,6 +13,7 @@ from astrolabe.llm import substring_dedup
 from astrolabe.llm.near_duplicates import near_duplicate_groups
 from astrolabe.llm.substring_dedup import remove_copied_passages
 from astrolabe.llm.words import text_blocks, windows
+from corpus_pipeline import drop_near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -94,3 +95,9 @@ def test_null_ids_are_kept_and_empty_tables_stay_empty(odd_docs, no_docs):
     assert [(r.component_id, r.kept) for r in without] == [(None, True)]
     assert near_duplicate_groups(no_docs).count() == 0
     assert remove_copied_passages(no_docs).count() == 0
+
+
+def test_one_copy_stays_of_rows_that_repeat_an_id_or_have_none(spark):
+    rows = [(7, "one two three"), (7, "one two three"), (None, "four five six"), (None, "four five six"), (None, "seven eight"), (3, "seven eight"), (7, "nine ten"), (8, None)]
+    found = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(7, "one two three"), (None, "four five six"), (3, "seven eight"), (7, "nine ten"), (8, None)], key=str)
