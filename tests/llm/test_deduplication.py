@@ -90,6 +90,13 @@ def test_members_linked_only_through_others_share_a_component(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_very_short_texts_meet_in_any_band(spark):
+    # These sets agree in none of the first 24 bands.
+    rows = [(2 * i + j, " ".join(f"{c}{i}" for c in "abcdefg") + " end" * j) for i in (1142, 3340, 3991) for j in (0, 1)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == {doc: doc - doc % 2 for doc, _ in rows}
+
+
 def test_null_ids_are_kept_and_empty_tables_stay_empty(odd_docs, no_docs):
     without = near_duplicate_groups(odd_docs.where("doc_id is null")).collect()
     assert [(r.component_id, r.kept) for r in without] == [(None, True)]
