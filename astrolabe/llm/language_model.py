@@ -27,7 +27,7 @@ from astrolabe.sources.tables import read_table
 
 ORDER = 2
 #: Occurrences that the shorter context's estimate counts for.
-PRIOR = 20.0
+PRIOR = 100.0
 #: What is added to the count of every word, and of one word never seen.
 ADDED = 0.1
 #: Bytes of text in a block, n-grams in a range, and words that the pass takes a text apart into.
