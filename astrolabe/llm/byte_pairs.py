@@ -2,7 +2,8 @@
 
 Each word keeps a segment tree over the ranks of its adjacent pairs. The root names the leftmost
 pair of the lowest rank; merging it changes three leaves and the paths above them. The trees of
-many words are stored as the rows of one array and take their merges in step.
+many words are stored as the rows of one array and take their merges in step; a very long word has a
+tree of its own.
 
 The vocabulary is the JSON file of a byte-level BPE tokenizer. It is read and turned into tables where
 the job starts. The tables have a fixed size of a few megabytes and are broadcast, so that Python
@@ -29,6 +30,8 @@ from astrolabe.sources.tables import read_table
 SPLIT = r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 #: Encoded words that a task keeps, about 200 bytes each, beside those of the texts at hand.
 CACHED_WORDS = 150_000
+#: Bytes of a word from which it is merged by itself.
+LONG_WORD = 512
 NOTHING = np.int64((1 << 62) - 1)
 
 
@@ -112,12 +115,53 @@ class BytePairs:
             live = live[tree[live, 1] < NOTHING]
         return symbols
 
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """Applies all merges to the token ids of one word."""
+        size, nothing = len(symbols), int(NOTHING)
+        width = 1 << (size - 1).bit_length()
+        ranks, merged = dict(zip(self.keys.tolist(), self.ranks.tolist())), self.merged.tolist()
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        tree = [nothing] * (2 * width)
+
+        def leaf(left: int, right: int) -> int:
+            rank = ranks.get(symbols[left] << 32 | symbols[right]) if right < size else None
+            return nothing if rank is None else rank << 32 | left
+
+        def put(at: int, value: int) -> None:
+            node = at + width
+            tree[node] = value
+            while node > 1:
+                value, node = min(tree[node], tree[node ^ 1]), node >> 1
+                if tree[node] == value:
+                    return
+                tree[node] = value
+
+        tree[width : width + size] = [leaf(at, at + 1) for at in range(size)]
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] < nothing:
+            left = tree[1] & 0xFFFFFFFF
+            right = after[left]
+            symbols[left], symbols[right] = merged[tree[1] >> 32], -1
+            after[left] = beyond = after[right]
+            if beyond < size:
+                before[beyond] = left
+            put(right, nothing)
+            put(left, leaf(left, beyond))
+            if before[left] >= 0:
+                put(before[left], leaf(before[left], left))
+        return [symbol for symbol in symbols if symbol >= 0]
+
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word, as little-endian unsigned 32-bit integers."""
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         widths = np.maximum(2, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
         out: list[bytes] = [b""] * len(words)
-        for width in np.unique(widths):
+        for at in np.flatnonzero(sizes >= LONG_WORD):
+            codes = self.byte_ids[np.frombuffer(words[at], dtype=np.uint8)].tolist()
+            out[at] = np.array(self._merge_long(codes), dtype="<u4").tobytes()
+        widths[sizes >= LONG_WORD] = 0
+        for width in np.unique(widths[widths > 0]):
             chosen = np.flatnonzero(widths == width)
             step = max(1, (1 << 20) // int(width))
             for at in range(0, len(chosen), step):
@@ -160,13 +204,14 @@ def _shared(spark: SparkSession, vocabulary: str | None):
         return spark.sparkContext.broadcast(BytePairs(file.read()))
 
 
-def encode_texts(docs: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str | None = None, text: str = "text", exact: str | None = None) -> DataFrame:
     """Adds the token ids of every whole text.
 
     ``vocabulary`` is the path of a byte-level BPE tokenizer's JSON file on the machine that starts
     the job, by default one in the folder that TOKENIZER_DIR names. Returns the input columns,
     ``n_tokens`` and ``token_ids``: little-endian unsigned 32-bit integers, packed. These replace
-    input columns of the same names. Null and empty texts have no tokens.
+    input columns of the same names. Null and empty texts have no tokens. ``exact`` names a column to
+    add that says whether the ids decode to the text.
     """
     prepare(docs.sparkSession)
     shared = _shared(docs.sparkSession, vocabulary)
@@ -174,16 +219,21 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, text: str = "te
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = shared.value
         for texts in batches:
-            out = []
+            out, same = [], []
             for block in text_blocks(texts):
                 rows = zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())
                 data = block.data.tobytes()
-                out.extend(pairs.encode([data[a:b].decode("utf-8", "replace") for a, b in rows]))
-            yield pa.array(out, pa.binary())
+                strings = [data[a:b].decode("utf-8", "replace") for a, b in rows]
+                encoded = pairs.encode(strings)
+                out.extend(encoded)
+                same.extend(pairs.decode(ids) == string for ids, string in zip(encoded, strings) if exact)
+            checks = pa.array(same if exact else [None] * len(out), pa.bool_())
+            yield pa.StructArray.from_arrays([pa.array(out, pa.binary()), checks], names=["ids", "exact"])
         pairs.known = {}
 
-    rows = docs.select(F.struct("*").alias("row"), F.arrow_udf(encode, "binary")(F.col(text)).alias("ids"))
-    return with_outputs(rows, {"n_tokens": (F.octet_length("ids") / 4).cast("long"), "token_ids": F.col("ids")})
+    rows = docs.select(F.struct("*").alias("row"), F.arrow_udf(encode, "struct<ids: binary, exact: boolean>")(F.col(text)).alias("found"))
+    outputs = {"n_tokens": (F.octet_length("found.ids") / 4).cast("long"), "token_ids": F.col("found.ids")}
+    return with_outputs(rows, outputs | ({exact: F.col("found.exact")} if exact else {}))
 
 
 def decode_texts(encoded: DataFrame, vocabulary: str | None = None, token_ids: str = "token_ids", text: str = "decoded") -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +13,20 @@ from astrolabe.session import new_scratch_path, ship_package
 
 #: Texts travel between Spark and Python in batches of about this size, whatever their number.
 BATCH_BYTES = 8 << 20
+#: Freed arrays above this size return to the system at once (glibc's M_MMAP_THRESHOLD).
+MAPPED_BYTES, M_MMAP_THRESHOLD = 1 << 20, -3
+
+
+def _return_freed_memory() -> None:
+    """Spark keeps Python workers for later jobs, so a worker must not hold on to what it has freed."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    option = getattr(ctypes.CDLL(None), "mallopt", None)
+    if option:
+        option(M_MMAP_THRESHOLD, MAPPED_BYTES)
+
+
+if TaskContext.get() is not None:
+    _return_freed_memory()
 
 
 def prepare(spark: SparkSession) -> None:

@@ -31,7 +31,7 @@ PRIOR = 100.0
 #: What is added to the count of every word, and of one word never seen.
 ADDED = 0.1
 #: Bytes of text in a block, n-grams in a range, and words that the pass takes a text apart into.
-BLOCK_BYTES, RANGE_GRAMS, LANE = 8 << 20, 1 << 21, 256
+BLOCK_BYTES, RANGE_GRAMS, LANE = 4 << 20, 1 << 20, 256
 #: Hashes of the marks before the first and after the last word.
 BEGIN, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+#: Bytes hashed at a time.
+PIECE_BYTES = 1 << 18
 #: Odd bases of the polynomial hashes over the bytes of a word and over the words of a window.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
@@ -91,7 +93,7 @@ class TextBlock:
         at = 0
         while at < len(out):
             begin = starts[at]
-            to = max(at + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES, side="right")))
+            to = max(at + 1, int(np.searchsorted(ends, begin + PIECE_BYTES, side="right")))
             piece = self.data[begin : ends[to - 1]]
             codes = (LOWER_ASCII[piece] if lower else piece).astype(np.uint64) + np.uint64(1)
             out[at:to] = _sequence_hashes(codes, starts[at:to] - begin, ends[at:to] - begin, BYTE_BASE)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +24,12 @@ def test_any_text_has_the_library_ids_and_decodes_to_itself(text):
     assert PAIRS.decode(packed) == text
 
 
+def test_very_long_words_have_the_library_ids_too():
+    draw = random.Random(4)
+    for word in ("a" * 100_000, "".join(draw.choices("etaoinshr", k=100_000)), "é" * 700, "=" * 512, "".join(draw.choices("ab", k=513))):
+        assert np.frombuffer(PAIRS.encode([word])[0], "<u4").tolist() == LIBRARY.encode(word, add_special_tokens=False).ids
+
+
 def test_ids_that_are_no_text_decode_like_the_library():
     ids = [0xE2 % 256 + 60, 222, 50256, 100, 188]
     assert PAIRS.decode(np.array(ids, "<u4").tobytes()) == LIBRARY.decode(ids, skip_special_tokens=False)
