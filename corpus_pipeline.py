@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolabe.llm.byte_pairs import decode_texts, encode_texts
+from astrolabe.llm.byte_pairs import encode_texts
 from astrolabe.llm.frames import stored, with_outputs
 from astrolabe.llm.language_id import UNKNOWN, fit_languages, predict_languages
 from astrolabe.llm.near_duplicates import near_duplicate_groups
@@ -62,10 +62,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds packed token ids, and whether they decode to the text."""
-    encoded = encode_texts(_carried(docs, "text"))
-    decoded = decode_texts(encoded)
-    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return with_outputs(decoded, {"n_tokens": F.col("n_tokens"), "token_ids": F.col("token_ids"), "round_trip": exact}, whole="document")
+    encoded = encode_texts(_carried(docs, "text"), exact="round_trip")
+    return with_outputs(encoded, {name: F.col(name) for name in ("n_tokens", "token_ids", "round_trip")}, whole="document")
 
 
 STAGES = [
