@@ -283,7 +283,8 @@ def _cutter(window: int):
                 )
         return pa.array(out, type=kind)
 
-    return F.arrow_udf(cut, "struct<text: string, n_words: long, n_removed: long, spans: array<struct<start: int, end: int>>>")
+    # A deterministic function would run twice where a caller filters by what it returns.
+    return F.arrow_udf(cut, "struct<text: string, n_words: long, n_removed: long, spans: array<struct<start: int, end: int>>>").asNondeterministic()
 
 
 def remove_copied_passages(
