@@ -38,13 +38,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates.
 
-    Ids may repeat or be null, so rows are told apart by a number that is written once. Null ids come last.
+    Ids may repeat or be null, so rows are told apart by a hash of all their columns. Of equal rows
+    one stays. Null ids come last.
     """
-    numbered = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("number")), "numbered")
+    numbered = docs.select(F.struct("*").alias("document"), F.xxhash64(*docs.columns).alias("number"))
     groups = near_duplicate_groups(numbered.select("number", "document.doc_id", "document.text"), doc_id="number")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "number")).alias("first")
     kept = groups.groupBy("component_id").agg(first).select("first.number")
-    return numbered.join(kept, "number").select("document.*")
+    return numbered.join(kept, "number").groupBy("number").agg(F.first("document").alias("document")).select("document.*")
 
 
 def cut_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
