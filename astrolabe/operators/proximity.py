@@ -222,7 +222,11 @@ def leading_keys(keys: DataFrame, k: int = 1, tolerances: Mapping[str, float] =
 
 def strongest_sources(signals: DataFrame, k: int = 1, tolerances: Mapping[str, float] = DEFAULT_TOLERANCES) -> DataFrame:
     """Statistics and rank of the ``k`` keys with the most matching blips."""
-    keys = materialise(source_keys(signals))
+    return strongest_of(materialise(source_keys(signals)), k, tolerances)
+
+
+def strongest_of(keys: DataFrame, k: int = 1, tolerances: Mapping[str, float] = DEFAULT_TOLERANCES) -> DataFrame:
+    """The same from the per-key table; pairs are counted only for keys that can win."""
     stats = source_statistics(None, tolerances, keys=keys, heads=leading_keys(keys, k, tolerances))
     return rank_sources(stats, "blip_count", k)
 

@@ -16,6 +16,7 @@ from astrolabe.operators.proximity import materialise
 from astrolabe.session import new_scratch_path
 from astrolabe.sources.points import POINT_DIM, invalid_point_rows as invalid_rows, load_points
 from astrolabe.sources.tables import read_table, write_table
+from astrolabe.sources.text_files import point_lines
 
 K = 6
 SEED = 888
@@ -38,6 +39,18 @@ def labelled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- loading ------------------------------------------------------------------------
 
 
+def load_point_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Points from comma-separated text files; a point's id is its line number over all files.
+
+    Writes ``points``, and ``quarantine`` with every other line and its reason, under ``out_dir``.
+    """
+    out_dir = (out_dir or new_scratch_path(spark, "point_files")).rstrip("/")
+    lines = point_lines(spark, path, POINT_DIM).withColumnRenamed("position", "point_id")
+    write_table(lines.where("reason is not null").select("point_id", "line", "reason"), f"{out_dir}/quarantine")
+    write_table(lines.where("reason is null").select("point_id", "x"), f"{out_dir}/points")
+    return spark.read.parquet(f"{out_dir}/points")
+
+
 def points_load(
     spark: SparkSession, tables_dir: str, target: str | None = None, quarantine: str | None = None
 ) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from astrolabe.functions.tolerance import DEFAULT_TOLERANCES
-from astrolabe.operators import proximity
+from astrolabe.functions.vectors import is_finite
+from astrolabe.operators import catalog, periods, proximity
 from astrolabe.operators.proximity import KEY_AXES, materialise
 from astrolabe.operators.versions import BLIP_COLUMNS, distinct_rows, latest_versions, merge_latest
 from astrolabe.session import new_scratch_path
-from astrolabe.sources import detector
+from astrolabe.sources import detector, text_files
 from astrolabe.sources.tables import path_exists, read_table, write_table
 
 SOURCE_COLUMNS = (*KEY_AXES, "blip_count", "first_t", "last_t", "time_span")
@@ -90,8 +91,7 @@ def source_blip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All times behind the strongest key with their repeat counts."""
     times = proximity.materialise(proximity.key_times(current_signals(spark, tables_dir)))
     keys = proximity.materialise(proximity.keys_from_times(times))
-    top = proximity.rank_sources(proximity.source_statistics(None, keys=keys), "blip_count", 1)
-    return proximity.source_blip_times(times, top).select("t", "copies")
+    return proximity.source_blip_times(times, proximity.strongest_of(keys)).select("t", "copies")
 
 
 def approx_source_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,6 +122,50 @@ def archive_crossmatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# -- separate sources and their periods -----------------------------------------------
+
+
+def matchable_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current signals that can match others; a time that is not finite is null."""
+    signals = proximity.matchable(current_signals(spark, tables_dir))
+    return signals.withColumn("t", F.when(is_finite(F.col("t")), F.col("t")))
+
+
+def source_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Catalogue of separate sources, each blip credited to one of them.
+
+    Writes ``catalog`` and ``blips`` (every usable blip_id with the key of its source) under ``out_dir``.
+    """
+    out_dir = (out_dir or new_scratch_path(spark, "source_catalog")).rstrip("/")
+    signals = materialise(matchable_signals(spark, tables_dir).select("blip_id", *KEY_AXES, "t"))
+    credited = materialise(catalog.credited_keys(materialise(proximity.source_keys(signals))))
+    write_table(catalog.source_catalog(credited).drop("match_count"), f"{out_dir}/catalog")
+    owners = credited.select(*KEY_AXES, *(F.col(f"source.{axis}").alias(f"source_{axis}") for axis in KEY_AXES))
+    write_table(signals.join(owners, list(KEY_AXES)).select("blip_id", *(f"source_{axis}" for axis in KEY_AXES)), f"{out_dir}/blips")
+    return spark.read.parquet(f"{out_dir}/catalog")
+
+
+def source_periodicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pulse period of the strongest source; null where its times keep no beat."""
+    times = materialise(proximity.key_times(matchable_signals(spark, tables_dir)))
+    top = materialise(proximity.strongest_of(materialise(proximity.keys_from_times(times))).select(*KEY_AXES, "n_signals"))
+    found = periods.regular_periods(proximity.source_blip_times(times, top).select(F.lit(1).alias("source"), "t"), ["source"])
+    return top.join(F.broadcast(found), F.lit(True), "left").select(*KEY_AXES, F.coalesce("n_times", F.lit(0).cast("long")).alias("n_times"), "period")
+
+
+def pulsar_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The separate sources whose matching blips keep a regular beat, with their periods."""
+    times = materialise(proximity.key_times(matchable_signals(spark, tables_dir)))
+    sources = catalog.source_catalog(catalog.credited_keys(materialise(proximity.keys_from_times(times))))
+    # A source with fewer matching signals has fewer times, too.
+    sources = materialise(sources.where(F.col("match_count") >= periods.FEWEST).select(*(F.col(axis).alias(f"source_{axis}") for axis in KEY_AXES)))
+    near = proximity.tolerance_join(
+        sources, times.where("t is not null"), {a: DEFAULT_TOLERANCES[a] for a in KEY_AXES}, {a: f"source_{a}" for a in KEY_AXES}, {a: a for a in KEY_AXES}
+    )
+    found = periods.regular_periods(near.select(*(F.col(f"source_{axis}").alias(axis) for axis in KEY_AXES), "t"), KEY_AXES)
+    return found.where("period is not null").select(*KEY_AXES, "n_times", "period")
+
+
 # -- detector text files ---------------------------------------------------------------
 
 
@@ -167,6 +211,18 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     return valid, invalid
 
 
+def load_signal_files(spark: SparkSession, folder: str, out_dir: str | None = None, pattern: str = "*.dat") -> DataFrame:
+    """Signals from a folder tree of detector text files, with file and line number.
+
+    Writes ``signals``, and ``quarantine`` with every malformed line and its reason, under ``out_dir``.
+    """
+    out_dir = (out_dir or new_scratch_path(spark, "signal_files")).rstrip("/")
+    lines = text_files.signal_lines(spark, folder, detector.classify_lines, detector.SIGNAL_AXES, pattern)
+    write_table(lines.where("reason is not null").select(*detector.LINE_KEY, "line", "n_tokens", "reason"), f"{out_dir}/quarantine")
+    write_table(lines.where("reason is null").select(*detector.LINE_KEY, *detector.SIGNAL_AXES), f"{out_dir}/signals")
+    return spark.read.parquet(f"{out_dir}/signals")
+
+
 def invalid_blip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detector lines that fail validation, once per (file_name, line_no), with the reason."""
     return detector.invalid_lines(read_table(spark, tables_dir, "blip_lines"))
@@ -182,7 +238,7 @@ def pulsar_search(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     signals, _ = ingest_lines(read_table(spark, tables_dir, "blip_lines"), f"{out_dir}/lines")
     times = proximity.materialise(proximity.key_times(signals))
     keys = proximity.materialise(proximity.keys_from_times(times))
-    top = proximity.rank_sources(proximity.source_statistics(None, keys=keys), "blip_count", 1)
+    top = proximity.strongest_of(keys)
     write_table(top.select(*SOURCE_COLUMNS, "n_signals"), f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
     write_table(proximity.source_blip_times(times, report), f"{out_dir}/source_times")
