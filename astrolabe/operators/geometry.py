@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from astrolabe.functions.vectors import dot, elements, total
+from astrolabe.functions.vectors import dot, elements, subtract, total
 from astrolabe.operators.proximity import materialise
 from astrolabe.session import ship_package
 
 DIM = 6
 # Most clusters whose rows are broadcast to the points; more are joined by a shuffle.
 BROADCAST_CLUSTERS = 100_000
+# Share of the largest variance up to which an axis counts as having none.
+FLAT_SHARE = 1e-8
 
 
 def _beside_points(clusters: DataFrame) -> DataFrame:
@@ -280,6 +282,22 @@ def ellipsoid_volume(basis: DataFrame, by: str = "cluster") -> DataFrame:
     return basis.select(by, raw.alias("volume_raw"), true.alias("volume"))
 
 
+def left_singular_vectors(points: DataFrame, summary: DataFrame, pca: DataFrame, dim: int = DIM, by: str = "cluster", vec: str = "x") -> DataFrame:
+    """Adds ``u``: each point's row of U in the decomposition of its centred cluster.
+
+    An entry is null where the cluster has (nearly) no variance along the axis, as the direction of U is then
+    arbitrary. ``summary`` comes from :func:`cluster_summary`, ``pca`` from :func:`group_pca`.
+    """
+    axes = summary.select(by, "centroid").join(basis_wide(pca, by), by)
+    joined = points.join(_beside_points(axes), by).withColumn("_off", subtract(vec, "centroid", dim))
+    values = [F.get("eigenvalues", F.lit(k)) for k in range(dim)]
+    entries = [
+        F.when(value > FLAT_SHARE * values[0], dot("_off", F.get("loadings", F.lit(k)), dim) / F.sqrt((F.col("n") - 1) * value))
+        for k, value in enumerate(values)
+    ]
+    return joined.select(*points.columns, F.array(*entries).alias("u"))
+
+
 def group_svd(pca: DataFrame, by: str = "cluster") -> DataFrame:
     """Singular values sqrt((n-1)·λ) of the centred points and right singular vectors."""
     return pca.select(

@@ -218,6 +218,14 @@ def group_svd(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geometry.group_svd(group_pca(spark, tables_dir))
 
 
+def left_singular_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point's row of U in the singular value decomposition of its centred cluster."""
+    pts = labelled_points(spark, tables_dir)
+    summary = materialise(geometry.cluster_summary(pts))
+    pca = geometry.group_pca(geometry.covariance_from_summary(summary))
+    return geometry.left_singular_vectors(pts, summary, pca).select("point_id", "cluster", "u")
+
+
 def explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each component's share of its cluster's variance, and the running total."""
     return geometry.explained_variance(group_pca(spark, tables_dir))

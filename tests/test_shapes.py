@@ -142,3 +142,19 @@ def test_kmeans_fit_centres_are_means_of_their_points(spark, tiny):
         members = xs[labels == r["cluster"]]
         assert len(members) == r["size"] > 0
         assert np.max(np.abs(members.mean(axis=0) - np.asarray(r["center"]))) <= 1e-3
+
+
+def test_left_singular_vectors_give_back_the_centred_points(spark):
+    draw = np.random.default_rng(8)
+    x = draw.standard_normal((80, 6)) * [9, 5, 3, 1, 0.5, 0]
+    rows = [(i, 0, [float(v) for v in p]) for i, p in enumerate(x)] + [(100, 1, [1.0] * 6)]
+    points = spark.createDataFrame(rows, "point_id long, cluster int, x array<double>")
+    summary = geometry.cluster_summary(points)
+    pca = geometry.group_pca(geometry.covariance_from_summary(summary))
+    found = {r.point_id: r.u for r in geometry.left_singular_vectors(points, summary, pca).collect()}
+    assert found.pop(100) == [None] * 6
+    assert all(u[5] is None for u in found.values())
+    u = np.array([found[i][:5] for i in range(80)])
+    svd = {r.k: r for r in geometry.group_svd(pca).where("cluster = 0").collect()}
+    back = u @ np.diag([svd[k].singular_value for k in range(1, 6)]) @ np.array([svd[k].v for k in range(1, 6)])
+    assert np.allclose(u.T @ u, np.eye(5), atol=1e-9) and np.allclose(back, x - x.mean(axis=0), atol=1e-9)
