@@ -24,6 +24,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """Name, size and time of each of a table's files, which change whenever the table does."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    listing = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(place, True)
+    files = []
+    while listing.hasNext():
+        file = listing.next()
+        files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(files))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a result table, replacing what a previous run of the job wrote there.
 
