@@ -83,10 +83,12 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
         captured = F.coalesce("captured_at", F.lit(FIRST_CAPTURE).cast("timestamp"))
     else:
         captured = F.timestamp_seconds(F.unix_timestamp(F.lit(FIRST_CAPTURE).cast("timestamp")) + F.pmod("page_id", F.lit(10**9)))
+    # Whatever the session's time zone is.
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_timestamp(captured).cast("decimal(18,6)"))
     html = F.coalesce("html", F.lit(""))
     url = F.regexp_replace(F.coalesce("url", F.concat(F.lit("urn:page:"), F.col("page_id").cast("string"))), r"[\x00-\x20\x7F]", "%20")
     rows = pages.select(
-        "page_id", html.alias("html"), url.alias("url"), F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at"),
+        "page_id", html.alias("html"), url.alias("url"), F.concat(F.translate(utc.cast("string"), " ", "T"), F.lit("Z")).alias("captured_at"),
         F.octet_length(html).cast("long").alias("payload_bytes"), base32_sha1(html.cast("binary")).alias("payload_digest"),
     )
     firsts = rows.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))

@@ -26,6 +26,18 @@ def test_url_keys_sort_by_host():
     assert url_key("urn:page:7") == "urn:page:7"
 
 
+def test_capture_times_are_utc_in_any_session(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.org/", "x", 1710054000), (2, "http://a.org/", "y", 1704067200)], "page_id long, url string, html string, s long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        write_archives(pages.withColumn("captured_at", F.timestamp_seconds("s")), str(tmp_path / "archives"))
+        found = {r.page_id: r.captured_at for r in capture_history(spark, str(tmp_path / "archives")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == {1: "2024-03-10T07:00:00Z", 2: "2024-01-01T00:00:00Z"}
+
+
 def test_archives_hold_every_page_in_order(spark, tmp_path):
     pages = [(7, "http://b.org/x", "same\r\n\r\ntext"), (3, "http://a.org/", "same\r\n\r\ntext"), (4, None, None), (9, "http://a.org/", ""), (5, "http://a.org/ q\n", "é" * 100000)]
     pages += [(100 + i, "http://hot.org/", f"WARC/1.1 page {i}") for i in range(300)]
