@@ -90,6 +90,16 @@ def test_members_linked_only_through_others_share_a_component(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_pairs_that_share_more_than_a_common_template_are_linked(spark):
+    # Made-up words: all documents share 0.74 of their shingles, the two of a pair 0.82 or more.
+    template, rows = " ".join(f"t{i}" for i in range(173)), []
+    for pair in range(600):
+        both = " ".join(f"p{pair}x{i}" for i in range(11))
+        rows += [(2 * pair + j, f"{template} {both} " + " ".join(f"o{pair}y{j}z{i}" for i in range(19))) for j in (0, 1)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {doc: doc - doc % 2 for doc, _ in rows}
+
+
 def test_very_short_texts_meet_in_any_band(spark):
     # These sets agree in none of the first 24 bands.
     rows = [(2 * i + j, " ".join(f"{c}{i}" for c in "abcdefg") + " end" * j) for i in (1142, 3340, 3991) for j in (0, 1)]
