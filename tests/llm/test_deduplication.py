@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from astrolabe.llm import substring_dedup
+from astrolabe.llm import near_duplicates, substring_dedup
 from astrolabe.llm.near_duplicates import near_duplicate_groups
 from astrolabe.llm.substring_dedup import remove_copied_passages
 from astrolabe.llm.words import text_blocks, windows
@@ -100,6 +100,27 @@ def test_pairs_that_share_more_than_a_common_template_are_linked(spark):
     assert {r.doc_id: r.component_id for r in found} == {doc: doc - doc % 2 for doc, _ in rows}
 
 
+def test_copies_with_many_changes_need_few_comparisons(spark, monkeypatch):
+    # Made-up words: copies of one text, most of them cut short, each with up to eight words changed.
+    draw, rows, compared = random.Random(5), [], []
+    for doc in range(150):
+        words = [f"w{i}" for i in range(draw.choice([160, draw.randrange(50, 160)]))]
+        for at in draw.sample(range(len(words)), draw.randrange(9)):
+            words[at] = f"d{doc}x{at}"
+        rows.append((doc, " ".join(words)))
+    stored = near_duplicates.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        compared.append(table.count() if name == "candidates" else 0)
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == components(rows, 5, 80)
+    assert sum(compared[compared.index(max(compared)) + 1 :]) < len(rows)
+
+
 def test_very_short_texts_meet_in_any_band(spark):
     # These sets agree in none of the first 24 bands.
     rows = [(2 * i + j, " ".join(f"{c}{i}" for c in "abcdefg") + " end" * j) for i in (1142, 3340, 3991) for j in (0, 1)]
