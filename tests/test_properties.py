@@ -27,6 +27,17 @@ def test_pairs_are_symmetric_and_reflexive(spark, rows):
         assert (ra, dec, freq, ra, dec, freq) in pairs
 
 
+def test_a_band_join_copies_few_rows_and_takes_any_finite_value(spark):
+    rng = np.random.default_rng(3)
+    rows = [(*map(float, rng.uniform(-50, 50, 3)),) for _ in range(2000)]
+    tolerances = {"ra": 0.2, "dec": 0.2, "freq": 0.2}
+    df = spark.createDataFrame(rows, "ra double, dec double, freq double")
+    copies = proximity.reached_cells(df, tolerances, {a: a for a in tolerances}, ["a", "b", "c"])
+    assert len(rows) <= copies.count() < 5 * len(rows)
+    far = spark.createDataFrame([(1e300, -1e300, 0.0, 5.0), (1e300, -1e300, 1.0, 5.1)], "ra double, dec double, t double, freq double")
+    assert proximity.tolerance_pairs(far).count() == 4
+
+
 def test_statistics_do_not_depend_on_partitioning(spark):
     rng = np.random.default_rng(5)
     rows = [(float(np.round(rng.uniform(0, 3), 2)), float(np.round(rng.uniform(0, 1), 2)), float(i),
