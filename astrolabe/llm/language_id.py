@@ -9,7 +9,7 @@ scores probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,7 +84,21 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return shifted / shifted.sum(axis=1, keepdims=True)
 
 
-def _fit_weights(rows: list, labels: np.ndarray, classes: int, epochs: int = 6, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01) -> np.ndarray:
+class _Vectors(Sequence):
+    """Rows as (buckets, values) pairs, made from their packed n-gram counts when asked for: they take four times the room."""
+
+    def __init__(self, grams: list[bytes], idf: np.ndarray) -> None:
+        self.grams, self.idf = grams, idf
+
+    def __len__(self) -> int:
+        return len(self.grams)
+
+    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        at, counts = np.frombuffer(self.grams[row], dtype="<i4").reshape(2, -1)
+        return np.append(at, BUCKETS), np.append(SCALE * counts / counts.sum() * self.idf[at], 1.0)
+
+
+def _fit_weights(rows: Sequence, labels: np.ndarray, classes: int, epochs: int = 6, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01) -> np.ndarray:
     """Follow-the-regularised-leader over small batches; rows are (buckets, values) pairs."""
     sums, squares = (np.zeros((BUCKETS + 1, classes)) for _ in range(2))
     draw = np.random.default_rng(5)
@@ -95,9 +109,9 @@ def _fit_weights(rows: list, labels: np.ndarray, classes: int, epochs: int = 6,
 
     for _ in range(epochs):
         for batch in np.array_split(draw.permutation(len(rows)), max(1, len(rows) // 32)):
-            sizes = [len(rows[i][0]) for i in batch]
-            at, place = np.unique(np.concatenate([rows[i][0] for i in batch]), return_inverse=True)
-            values, own = np.concatenate([rows[i][1] for i in batch]), np.repeat(np.arange(len(batch)), sizes)
+            buckets, values = zip(*(rows[i] for i in batch))
+            at, place = np.unique(np.concatenate(buckets), return_inverse=True)
+            values, own = np.concatenate(values), np.repeat(np.arange(len(batch)), [len(row) for row in buckets])
             dense = np.zeros((len(batch), len(at)))
             dense[own, place] = values
             now = weights(at)
@@ -141,14 +155,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", r
     draw = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) / float(1 << 30)
     sample = rows.where(draw < F.element_at(rates, F.col("lang"))).select("lang", F.arrow_udf(_gram_counts, "binary")("text").alias("grams"), draw.alias("draw"))
     sample = sorted(sample.collect(), key=lambda row: (row["draw"], row["lang"]))
-    vectors = []
-    for row in sample:
-        at, counts = np.frombuffer(row["grams"], dtype="<i4").reshape(2, -1)
-        vectors.append((np.append(at, BUCKETS), np.append(SCALE * counts / counts.sum() * idf[at], 1.0)))
     labels = np.array([languages.index(row["lang"]) for row in sample], dtype=np.int64)
     held = np.arange(len(sample)) % 5 == 4
-    weights = _fit_weights([vectors[i] for i in np.flatnonzero(~held)], labels[~held], len(languages))
-    logits = np.array([values @ weights[at] for at, values in (vectors[i] for i in np.flatnonzero(held))])
+    learned, tried = (_Vectors([sample[i]["grams"] for i in np.flatnonzero(chosen)], idf) for chosen in (~held, held))
+    weights = _fit_weights(learned, labels[~held], len(languages))
+    logits = np.array([values @ weights[at] for at, values in tried])
     return LanguageModel(languages, SCALE * idf[:, None] * weights[:-1], weights[-1], _fit_temperature(logits, labels[held]))
 
 
