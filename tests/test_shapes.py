@@ -144,6 +144,16 @@ def test_kmeans_fit_centres_are_means_of_their_points(spark, tiny):
         assert np.max(np.abs(members.mean(axis=0) - np.asarray(r["center"]))) <= 1e-3
 
 
+def test_fits_that_share_their_rounds_end_like_single_ones(spark, tiny):
+    pts = shapes.points(spark, tiny).cache()
+    starts = [clustering.first_distinct_points(pts, k) for k in (2, 5)]
+    together = clustering.lloyd_together(pts, starts, 1e-9, 100)
+    for start, centres in zip(starts, together):
+        np.testing.assert_allclose(centres, clustering.lloyd(pts, start, 1e-9, 100)[0], rtol=1e-9, atol=1e-9)
+    assert [len(centres) for centres in clustering.kmeans_fits(pts, [2, 3])] == [2, 3]
+    pts.unpersist()
+
+
 def test_left_singular_vectors_give_back_the_centred_points(spark):
     draw = np.random.default_rng(8)
     x = draw.standard_normal((80, 6)) * [9, 5, 3, 1, 0.5, 0]
