@@ -49,6 +49,20 @@ def test_sums_equal_those_over_all_pairs(spark, monkeypatch, most, own):
     assert len(found) == len({(r.ra, r.dec, r.freq) for r in found})
 
 
+def test_a_crowd_on_few_distinct_values_is_summed_on_their_grid():
+    draw = np.random.default_rng(3)
+    members = np.unique(np.round(draw.normal([10.0, -5.0, 500.0], [0.1, 0.1, 0.2], (6000, 3)), 2), axis=0).T
+    centres = np.concatenate([members[:, ::2], [[10.0, 99.0], [-5.2, 99.0], [500.2, 99.0]]], axis=1)
+    weights = draw.integers(1, 9, members.shape[1])
+    sums = [(weights, 0, np.add), (weights, boxes.MOST, np.minimum), (weights, boxes.LEAST, np.maximum)]
+    near = np.all([np.abs(a[:, None] - b) < 0.2 for a, b in zip(centres, members)], axis=0)
+    expected = [np.where(near, weights, none) for _, none, _ in sums]
+    expected = [expected[0].sum(axis=1), expected[1].min(axis=1), expected[2].max(axis=1)]
+    assert boxes._grid_sums(centres[:, :-1], members, sums, [0.2] * 3) is not None
+    for found, right in zip(boxes.box_sums(centres, members, sums, [0.2] * 3), expected):
+        np.testing.assert_array_equal(found, right)
+
+
 def test_a_crowded_source_makes_no_row_for_each_pair(spark):
     keys = spark.range(300_000).selectExpr("10 + id * 1e-7 ra", "5D dec", "500D freq", "1L n_signals", "double(id) first_t", "double(id) last_t")
     stats = proximity.source_statistics(None, TOLERANCES, keys=keys)
